@@ -194,3 +194,131 @@ POPULAR_CLASS_SHIFT = _seeded(False) + f"""
 SELECT s.hotelId, {_argmax('s.')} AS label_2016, {_argmax('t.')} AS label_2017
 FROM seed s JOIN summed t ON s.hotelId = t.hotelId
 WHERE {_argmax('s.')} <> {_argmax('t.')}"""
+
+# ---- inputs as read ----
+
+WEATHER_TOPIC_SCAN = _with(_WEATHER_CTES) + """
+SELECT id, name, country, city, address, longitude, latitude, geohash, wthr_date, avg_tmpr_f, avg_tmpr_c
+FROM weather"""
+
+_BOOKING_COLUMNS = """id, date_time, site_name, posa_continent, user_location_country, user_location_region,
+  user_location_city, orig_destination_distance, user_id, is_mbile, is_package, channel, srch_ci, srch_co,
+  srch_adults_int, srch_children_cnt, srch_rm_cnt, srch_destination_id, srch_destination_type_id, hotel_id"""
+
+AVRO_YEAR_SCAN = f"SELECT {_BOOKING_COLUMNS} FROM bookings WHERE year = 2017"
+
+# ---- booking checks ----
+
+DUPLICATE_BOOKING_ROWS = f"""
+SELECT id, date_time, hotel_id, year, count(*) AS copies
+FROM bookings GROUP BY {_BOOKING_COLUMNS}, year HAVING count(*) >= 2"""
+
+AMENDED_BOOKINGS = """
+SELECT id, count(*) AS versions, min(date_time) AS first_seen, max(date_time) AS last_seen
+FROM (SELECT DISTINCT * FROM bookings) GROUP BY id HAVING count(*) >= 2"""
+
+LATE_BOOKING_ROWS = """
+SELECT id, date_time, year FROM bookings WHERE year <> try_cast(substr(date_time, 1, 4) AS INTEGER)"""
+
+UNMATCHED_BOOKINGS = _with(_WEATHER_CTES) + """
+SELECT b.id, b.hotel_id, b.srch_ci FROM bookings b
+WHERE b.year = 2017
+  AND NOT EXISTS (SELECT 1 FROM weather w WHERE w.id = b.hotel_id AND w.wthr_date = b.srch_ci)"""
+
+BOOKING_FUNNEL = _with(_WEATHER_CTES).rstrip() + f""", numbered AS (
+  SELECT row_number() OVER () AS rid, * FROM bookings WHERE hotel_id IS NOT NULL
+), per_row AS (
+  SELECT b.rid, any_value(b.year) AS year, any_value(b.hotel_id) AS hotel_id,
+         any_value({_DURATION}) AS duration,
+         count(w.id) AS n_all, count(w.id) FILTER (WHERE w.avg_tmpr_c > 0) AS n_warm
+  FROM numbered b LEFT JOIN weather w ON w.id = b.hotel_id AND w.wthr_date = b.srch_ci
+  GROUP BY b.rid
+)
+SELECT year, hotel_id, count(*) AS bookings, count(*) FILTER (WHERE n_all > 0) AS matched,
+       CAST(sum(n_warm) AS BIGINT) AS stays,
+       CAST(coalesce(sum(n_warm) FILTER (WHERE duration IS NULL OR duration <= 0 OR duration >= 31), 0) AS BIGINT) AS erroneous
+FROM per_row GROUP BY year, hotel_id"""
+
+# ---- weather checks ----
+
+WEATHER_DUPLICATES = _with(_WEATHER_CTES) + """
+SELECT id, wthr_date, count(*) AS copies, count(DISTINCT avg_tmpr_c) AS distinct_temps
+FROM weather WHERE id IS NOT NULL AND wthr_date IS NOT NULL
+GROUP BY id, wthr_date HAVING count(*) >= 2"""
+
+WEATHER_LATEST_PER_DAY = _with(_WEATHER_CTES) + """
+SELECT id, wthr_date, avg_tmpr_c, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, wthr_date
+                               ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM weather WHERE id IS NOT NULL AND wthr_date IS NOT NULL)
+WHERE rn = 1"""
+
+HOTEL_DIRECTORY = _with(_WEATHER_CTES) + """
+SELECT id, name, country, city, address, longitude, latitude, geohash, messages FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn,
+         count(*) OVER (PARTITION BY id) AS messages
+  FROM weather WHERE id IS NOT NULL)
+WHERE rn = 1"""
+
+WEATHER_DECODE_FAILURES = _with(_WEATHER_CTES) + """
+SELECT "partition", "offset", reason FROM (
+  SELECT "partition", "offset",
+         CASE WHEN v IS NULL THEN 'payload' WHEN id IS NULL THEN 'id' WHEN wthr_date IS NULL THEN 'date'
+              WHEN avg_tmpr_c IS NULL THEN 'temperature' END AS reason
+  FROM weather)
+WHERE reason IS NOT NULL"""
+
+LATE_WEATHER_MESSAGES = _with(_WEATHER_CTES) + f"""
+SELECT "partition", "offset", id, wthr_date, lag_days FROM (
+  SELECT "partition", "offset", id, wthr_date,
+         CAST(CAST(timezone('UTC', "timestamp") AS DATE) - {_date('wthr_date')} AS INTEGER) AS lag_days
+  FROM weather)
+WHERE lag_days > 2"""
+
+# ---- published documents ----
+
+_DOC_CONTENT = f"hotelId, batchTimestamp, {_COUNTERS}, mostPopularStay"
+
+INDEX_RETRY_DUPLICATES = f"""
+SELECT {_DOC_CONTENT}, count(*) AS copies FROM preference_docs
+GROUP BY {_DOC_CONTENT} HAVING count(*) >= 2"""
+
+INDEX_LABEL_MIGRATION = f"""
+SELECT doc_id, hotelId, mostPopularStay AS old_label, new_label,
+       mostPopularStay IS DISTINCT FROM new_label AS changed
+FROM (SELECT *, {_argmax()} AS new_label FROM preference_docs)"""
+
+INDEX_CONSISTENCY_CHECK = f"""
+SELECT doc_id, 'negative_counter' AS problem FROM preference_docs
+WHERE least({_COUNTERS}) < 0
+UNION ALL
+SELECT doc_id, 'children_exceed_stays' FROM preference_docs
+WHERE withChildren > erroneousData + shortStay + standartStay + standartExtendedStay + longStay
+UNION ALL
+SELECT doc_id, 'label_mismatch' FROM preference_docs
+WHERE mostPopularStay IS DISTINCT FROM ({_argmax()}) AND mostPopularStay IS DISTINCT FROM ({_legacy()})
+UNION ALL
+SELECT doc_id, 'missing_timestamp' FROM preference_docs
+WHERE batchTimestamp IS NULL OR NOT regexp_full_match(batchTimestamp, '-?[0-9]+')"""
+
+_PAIR_NAMES = ", ".join(
+    f"CASE WHEN a.{c} > b.{c} THEN '{c}' END"
+    for c in ["withChildren", "erroneousData", "shortStay", "standartStay", "standartExtendedStay", "longStay"])
+
+INDEX_COUNTER_REGRESSIONS = f"""
+WITH d AS (
+  SELECT *, withChildren + erroneousData + shortStay + standartStay + standartExtendedStay + longStay AS total
+  FROM preference_docs
+), named AS (
+  SELECT a.hotelId, unnest([{_PAIR_NAMES}]) AS name
+  FROM d a JOIN d b ON a.hotelId = b.hotelId AND a.total <= b.total
+)
+SELECT hotelId, list_sort(list(DISTINCT name)) AS counter_names
+FROM named WHERE name IS NOT NULL GROUP BY hotelId"""
+
+CURRENT_TOTALS_FROM_INDEX = f"""
+SELECT hotelId, {_COUNTERS}, {_argmax()} AS mostPopularStay FROM (
+  SELECT hotelId, max(withChildren) AS withChildren, max(erroneousData) AS erroneousData,
+         max(shortStay) AS shortStay, max(standartStay) AS standartStay,
+         max(standartExtendedStay) AS standartExtendedStay, max(longStay) AS longStay
+  FROM preference_docs GROUP BY hotelId)"""

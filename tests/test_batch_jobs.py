@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from staylens.plans import batch
+from staylens.plans import audits, batch
 from staylens.plans import expected_sql as E
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql, tables_dir
 
@@ -41,3 +41,32 @@ def test_job_matches_sql(spark, name, folder):
     job, sql = JOBS[name]
     actual = rows_of_spark(job(spark, tables_dir(folder)))
     assert_same_rows(actual, rows_of_sql(duck(folder), sql))
+
+
+AUDITS = {
+    "weather_topic_scan": (audits.weather_topic_scan, E.WEATHER_TOPIC_SCAN),
+    "avro_year_scan": (audits.avro_year_scan, E.AVRO_YEAR_SCAN),
+    "duplicate_booking_rows": (audits.duplicate_booking_rows, E.DUPLICATE_BOOKING_ROWS),
+    "amended_bookings": (audits.amended_bookings, E.AMENDED_BOOKINGS),
+    "late_booking_rows": (audits.late_booking_rows, E.LATE_BOOKING_ROWS),
+    "unmatched_bookings": (audits.unmatched_bookings, E.UNMATCHED_BOOKINGS),
+    "booking_funnel": (audits.booking_funnel, E.BOOKING_FUNNEL),
+    "weather_duplicates": (audits.weather_duplicates, E.WEATHER_DUPLICATES),
+    "weather_latest_per_day": (audits.weather_latest_per_day, E.WEATHER_LATEST_PER_DAY),
+    "hotel_directory": (audits.hotel_directory, E.HOTEL_DIRECTORY),
+    "weather_decode_failures": (audits.weather_decode_failures, E.WEATHER_DECODE_FAILURES),
+    "late_weather_messages": (audits.late_weather_messages, E.LATE_WEATHER_MESSAGES),
+    "index_retry_duplicates": (audits.index_retry_duplicates, E.INDEX_RETRY_DUPLICATES),
+    "index_label_migration": (audits.index_label_migration, E.INDEX_LABEL_MIGRATION),
+    "index_consistency_check": (audits.index_consistency_check, E.INDEX_CONSISTENCY_CHECK),
+    "index_counter_regressions": (audits.index_counter_regressions, E.INDEX_COUNTER_REGRESSIONS),
+    "current_totals_from_index": (audits.current_totals_from_index, E.CURRENT_TOTALS_FROM_INDEX),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(AUDITS))
+def test_audit_matches_sql(spark, name, folder):
+    job, sql = AUDITS[name]
+    actual = rows_of_spark(job(spark, tables_dir(folder)))
+    assert_same_rows(actual, rows_of_sql(duck(folder), sql))
