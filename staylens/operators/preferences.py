@@ -76,7 +76,37 @@ def count_stays(stays: DataFrame, mode: str = EXTENDED, keys: Sequence[str] = ()
             .agg(*_class_count_aggs(stay_class("duration"), has_children("srch_children_cnt"), mode)))
 
 
-def booking_stay_counts(bookings: DataFrame, weather: DataFrame, mode: str = EXTENDED,
+def _keyed_bookings(bookings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bookings that can meet weather, with their class label and children flag."""
+    with_length = (bookings.where(F.col("hotel_id").isNotNull() & F.col("srch_ci").isNotNull())
+                   .select(*keys, "hotel_id", "srch_ci", "srch_children_cnt",
+                           stay_duration("srch_ci", "srch_co").alias("_duration")))
+    return with_length.select(*keys, "hotel_id", "srch_ci", stay_class("_duration").alias("_class"),
+                              has_children("srch_children_cnt").alias("_child"))
+
+
+def _weights(weather: DataFrame | None, weights: DataFrame | None, above: float) -> DataFrame:
+    w = weights if weights is not None else warm_day_weights(weather, above)
+    return w.select(F.col("id").alias("_w_id"), F.col("wthr_date").alias("_w_date"), "weight")
+
+
+def _on_day() -> Column:
+    return (F.col("hotel_id") == F.col("_w_id")) & (F.col("srch_ci") == F.col("_w_date"))
+
+
+def weighted_stays(bookings: DataFrame, weather: DataFrame | None = None, keys: Sequence[str] = (),
+                   above: float = WARM_ABOVE_C, weights: DataFrame | None = None) -> DataFrame:
+    """Bookings that form stays, each with ``weight`` = the number of stays it forms.
+
+    Output: ``keys``, hotel_id, _class (length class), _child (children flag) and weight.
+    Batch or streaming ``bookings``; ``weather`` (or precomputed ``weights``) is static.
+    """
+    b = _keyed_bookings(bookings, keys)
+    w = _weights(weather, weights, above)
+    return b.join(w, _on_day()).select(*keys, "hotel_id", "_class", "_child", "weight")
+
+
+def booking_stay_counts(bookings: DataFrame, weather: DataFrame | None, mode: str = EXTENDED,
                         keys: Sequence[str] = (), above: float = WARM_ABOVE_C,
                         weights: DataFrame | None = None) -> DataFrame:
     """Counters per hotel straight from bookings and weather rows (see the module notes).
@@ -86,20 +116,14 @@ def booking_stay_counts(bookings: DataFrame, weather: DataFrame, mode: str = EXT
     Output: ``keys``, hotelId and the six counters.
     """
     mode = check_mode(mode)
-    w = weights if weights is not None else warm_day_weights(weather, above)
-    w = w.select(F.col("id").alias("_w_id"), F.col("wthr_date").alias("_w_date"), "weight")
-    b = (bookings.where(F.col("hotel_id").isNotNull() & F.col("srch_ci").isNotNull())
-         .select(*keys, "hotel_id", "srch_ci",
-                 stay_class(stay_duration("srch_ci", "srch_co")).alias("_class"),
-                 has_children("srch_children_cnt").alias("_child")))
-    on = (F.col("hotel_id") == F.col("_w_id")) & (F.col("srch_ci") == F.col("_w_date"))
     if bookings.isStreaming:
         # A stream allows one aggregation, so rows are joined as they come and weighted.
+        rows = weighted_stays(bookings, weather, keys, above, weights)
         aggs = _class_count_aggs(F.col("_class"), F.col("_child"), mode, weight=F.col("weight"))
-        return b.join(w, on).groupBy(*keys, F.col("hotel_id").alias("hotelId")).agg(*aggs)
-    daily = b.groupBy(*keys, "hotel_id", "srch_ci").agg(
+        return rows.groupBy(*keys, F.col("hotel_id").alias("hotelId")).agg(*aggs)
+    daily = _keyed_bookings(bookings, keys).groupBy(*keys, "hotel_id", "srch_ci").agg(
         *_class_count_aggs(F.col("_class"), F.col("_child"), mode))
-    return (daily.join(w, on)
+    return (daily.join(_weights(weather, weights, above), _on_day())
             .groupBy(*keys, F.col("hotel_id").alias("hotelId"))
             .agg(*[F.sum(F.col(c) * F.col("weight")).alias(c) for c in COUNTER_COLUMNS]))
 
@@ -131,7 +155,7 @@ def finish_preferences(counts: DataFrame, label_rule: str = "argmax", stamp: str
         most_popular(label_rule).alias("mostPopularStay"))
 
 
-def preferences(bookings: DataFrame, weather: DataFrame, mode: str = EXTENDED,
+def preferences(bookings: DataFrame, weather: DataFrame | None, mode: str = EXTENDED,
                 seed: DataFrame | None = None, label_rule: str = "argmax",
                 stamp: str | Column = "bucket", keys: Sequence[str] = (),
                 weights: DataFrame | None = None) -> DataFrame:
@@ -178,5 +202,5 @@ def check_unique_hotels(seed: DataFrame) -> None:
 __all__ = [
     "DURATION_ONLY", "EXTENDED", "MODES", "PREFERENCE_COLUMNS", "booking_stay_counts", "check_mode",
     "check_unique_hotels", "count_stays", "finish_preferences", "label_disagreement", "label_table",
-    "preferences", "preferences_from_stays", "with_seed",
+    "preferences", "preferences_from_stays", "weighted_stays", "with_seed",
 ]

@@ -322,3 +322,8 @@ SELECT hotelId, {_COUNTERS}, {_argmax()} AS mostPopularStay FROM (
          max(shortStay) AS shortStay, max(standartStay) AS standartStay,
          max(standartExtendedStay) AS standartExtendedStay, max(longStay) AS longStay
   FROM preference_docs GROUP BY hotelId)"""
+
+# ---- streams: their final state, the latest row of each hotel ----
+
+STREAM_LEGACY_LABEL = _with(_WEATHER_CTES, _stays(2017), _counts("c", "stays_2017", True)) + f"""
+SELECT hotelId, {_BUCKET} AS batchTimestamp, {_COUNTERS}, {_legacy()} AS mostPopularStay FROM c"""
