@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.schemas import WEATHER_COLUMNS, WEATHER_SCHEMA
+from staylens.schemas import WEATHER_SCHEMA
 
 # Message columns kept beside the decoded fields when a job needs to order or address messages.
 MESSAGE_POSITION = ["partition", "offset", "timestamp"]
@@ -51,8 +51,9 @@ def is_json_object(value: Column | str = "value") -> Column:
 def decode_weather(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per message with the 11 decoded weather fields, preceded by the ``keep`` columns.
 
-    Decoding happens once per message; select only the fields you need and Spark drops the rest.
+    The payload struct is spread into columns by a one-element generator.  Filters on decoded
+    fields then stay above the parse instead of being pushed into the scan with a copy of
+    ``from_json`` each, so every payload is parsed exactly once.
     """
     keep = list(keep or [])
-    return (messages.select(*keep, payload_struct("value").alias("_payload"))
-            .select(*keep, *[F.col("_payload")[name].alias(name) for name in WEATHER_COLUMNS]))
+    return messages.select(*keep, F.inline(F.array(payload_struct("value"))))
