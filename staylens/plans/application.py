@@ -42,10 +42,13 @@ def store_weather_days(weather: DataFrame, work_dir: str) -> DataFrame:
                           sort_by=["id", "wthr_date"])
 
 
-def store_seed(history_bookings: DataFrame, weather: DataFrame, work_dir: str,
-               mode: str = prefs.DURATION_ONLY) -> DataFrame:
-    """Unseeded preferences of the history bookings, stored once as the seed snapshot."""
-    history = prefs.preferences(history_bookings, weather, mode)
+def store_seed(history_bookings: DataFrame, weather: DataFrame | None, work_dir: str,
+               mode: str = prefs.DURATION_ONLY, weights: DataFrame | None = None) -> DataFrame:
+    """Unseeded preferences of the history bookings, stored once as the seed snapshot.
+
+    Pass the stored ``weights`` to count stays against the same weather snapshot the stream uses.
+    """
+    history = prefs.preferences(history_bookings, weather, mode, weights=weights)
     seed = write_snapshot(history, snapshot_paths(work_dir)["seed"], sort_by=["hotelId"])
     prefs.check_unique_hotels(seed)
     return seed
@@ -62,7 +65,7 @@ def backfill_then_stream(history_bookings: DataFrame, update_stream: DataFrame,
     the files present are processed, otherwise it runs until stopped.
     """
     paths = snapshot_paths(work_dir)
-    seed = store_seed(history_bookings, weather, work_dir, seed_mode)
     weights = store_weather_days(weather, work_dir)
+    seed = store_seed(history_bookings, None, work_dir, seed_mode, weights=weights)
     updates = running_preferences(update_stream, weights, prefs.EXTENDED, seed, label_rule, stamp)
     return start_update_stream(updates, sink, paths["checkpoint"], trigger, query_name=None)

@@ -50,9 +50,8 @@ def _run_running(spark: SparkSession, tables_dir: str, name: str, mode: str = pr
                  seeded: bool = False, label_rule: str = "argmax", stamp: str = "bucket",
                  changelog: bool = False) -> DataFrame:
     run_dir = new_run_dir(spark, name)
-    weather = tables.weather(spark, tables_dir)
-    seed = store_seed(_history(spark, tables_dir), weather, run_dir) if seeded else None
-    weights = store_weather_days(weather, run_dir)
+    weights = store_weather_days(tables.weather(spark, tables_dir), run_dir)
+    seed = store_seed(_history(spark, tables_dir), None, run_dir, weights=weights) if seeded else None
     updates = running_preferences(booking_stream(spark, tables_dir), weights, mode, seed, label_rule, stamp)
     out = f"{run_dir}/changelog"
     start_update_stream(updates, BatchFolderSink(out, "parquet"), f"{run_dir}/checkpoint",
@@ -120,9 +119,8 @@ def stream_append_fold(spark: SparkSession, tables_dir: str, seeded: bool = Fals
     ordered by their class total.
     """
     run_dir = new_run_dir(spark, "stream_append_fold")
-    weather = tables.weather(spark, tables_dir)
-    seed = store_seed(_history(spark, tables_dir), weather, run_dir) if seeded else None
-    weights = store_weather_days(weather, run_dir)
+    weights = store_weather_days(tables.weather(spark, tables_dir), run_dir)
+    seed = store_seed(_history(spark, tables_dir), None, run_dir, weights=weights) if seeded else None
     rows = append_fold_preferences(booking_stream(spark, tables_dir), weights, seed=seed)
     out = f"{run_dir}/rows"
     start_file_stream(rows, out, f"{run_dir}/checkpoint", "parquet", UNTIL_DONE).awaitTermination()
