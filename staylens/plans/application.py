@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators import preferences as prefs
 from staylens.operators.stays import warm_day_weights
-from staylens.plans.workspace import write_snapshot
+from staylens.plans.workspace import join_snapshot
 from staylens.streaming import running_preferences, start_update_stream
 
 Sink = Callable[[DataFrame, int], None]
@@ -37,19 +37,24 @@ def snapshot_paths(work_dir: str) -> dict[str, str]:
 
 
 def store_weather_days(weather: DataFrame, work_dir: str) -> DataFrame:
-    """Warm hotel-days of the weather rows, stored once in ``work_dir`` and read back."""
-    return write_snapshot(warm_day_weights(weather), snapshot_paths(work_dir)["weather_days"],
-                          sort_by=["id", "wthr_date"])
+    """Warm hotel-days of the weather rows, stored once in ``work_dir`` for the stream to join.
+
+    Broadcast when small, otherwise bucketed by (id, wthr_date) so that each micro-batch
+    shuffles only its own bookings (see ``join_snapshot``).
+    """
+    return join_snapshot(warm_day_weights(weather), snapshot_paths(work_dir)["weather_days"],
+                         ["id", "wthr_date"])
 
 
 def store_seed(history_bookings: DataFrame, weather: DataFrame | None, work_dir: str,
                mode: str = prefs.DURATION_ONLY, weights: DataFrame | None = None) -> DataFrame:
-    """Unseeded preferences of the history bookings, stored once as the seed snapshot.
+    """Unseeded preferences of the history bookings, stored once as the seed snapshot, bucketed
+    (or broadcast when small) by hotelId for the join after the running aggregate.
 
     Pass the stored ``weights`` to count stays against the same weather snapshot the stream uses.
     """
     history = prefs.preferences(history_bookings, weather, mode, weights=weights)
-    seed = write_snapshot(history, snapshot_paths(work_dir)["seed"], sort_by=["hotelId"])
+    seed = join_snapshot(history, snapshot_paths(work_dir)["seed"], ["hotelId"])
     prefs.check_unique_hotels(seed)
     return seed
 

@@ -7,10 +7,12 @@ local-mode session without that setting falls back to a new local temporary fold
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,6 +38,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if value.endswith(suffix) and value[: -len(suffix)].strip().lstrip("-").isdigit():
+            return int(value[: -len(suffix)]) * units[suffix]
+    return int(value)
+
+
+def _table_name(path: str) -> str:
+    return "staylens_snapshot_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+
+
 def write_snapshot(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` once as an immutable Parquet table at ``path`` and return it read back.
 
@@ -43,10 +67,45 @@ def write_snapshot(df: DataFrame, path: str, sort_by: list[str] | None = None) -
     a restarted job sees exactly the rows it saw before.  An incomplete folder is an error.
     """
     spark = df.sparkSession
+    if not _complete(spark, path):
+        out = df.sortWithinPartitions(*sort_by) if sort_by else df
+        out.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
     if path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
+        return True
     if path_exists(spark, path):
         raise ValueError(f"{path} holds an incomplete snapshot; move it away or choose another path")
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return False
+
+
+def join_snapshot(df: DataFrame, path: str, keys: list[str], limit_bytes: int | None = None) -> DataFrame:
+    """Store ``df`` once at ``path`` for joining on ``keys`` and return the side to join with.
+
+    The snapshot is written bucketed by ``keys`` into as many buckets as the session has shuffle
+    partitions, one file per bucket.  If its stored size is within ``limit_bytes`` (default: the
+    session's broadcast threshold) the result carries a broadcast hint, so the other side is
+    never shuffled for it; otherwise it is the bucketed table, which a join reads already
+    partitioned on ``keys`` so that only the other side is shuffled.  A complete snapshot
+    already at ``path`` is reused.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = _table_name(path)
+    if not _complete(spark, path):
+        staging = f"{name}_{uuid.uuid4().hex[:8]}"
+        (df.repartition(buckets, *keys).write.format("parquet").mode("errorifexists")
+         .bucketBy(buckets, *keys).option("path", path).saveAsTable(staging))
+        spark.sql(f"DROP TABLE {staging}")  # external table: the files stay
+    table = spark.read.parquet(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
+    key_list = ", ".join(f"`{k}`" for k in keys)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+              f"CLUSTERED BY ({key_list}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    limit = broadcast_limit(spark) if limit_bytes is None else limit_bytes
+    bucketed = spark.table(name)
+    if 0 <= stored_bytes(spark, path) <= limit:
+        return F.broadcast(bucketed)
+    return bucketed

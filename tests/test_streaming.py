@@ -137,3 +137,26 @@ def test_seed_with_repeated_hotel_is_rejected(spark):
                                  "standartStay long, standartExtendedStay long, longStay long")
     with pytest.raises(ValueError, match="hotelId 1"):
         prefs.check_unique_hotels(seed)
+
+
+def test_large_static_sides_are_bucketed_not_broadcast(spark, scratch, capsys):
+    d = tables_dir(SF)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        weather = batch.tables.weather(spark, d)
+        weights = application.store_weather_days(weather, scratch)
+        seed = application.store_seed(batch._year_bookings(spark, d, 2016), None, scratch, weights=weights)
+        updates = streams.running_preferences(streams.booking_stream(spark, d), weights, seed=seed)
+        out = os.path.join(scratch, "log")
+        q = streams.start_update_stream(updates, BatchFolderSink(out, "parquet"), os.path.join(scratch, "ck"),
+                                        streams.UNTIL_DONE)
+        q.awaitTermination()
+        capsys.readouterr()
+        q.explain()
+        stream_plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" not in stream_plan and "Bucketed: true" in stream_plan
+        got = latest_per_key(read_batches(spark, out, "parquet"))
+        assert_same_rows(rows_of_spark(got), rows_of_spark(batch.seeded_preferences(spark, d)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
