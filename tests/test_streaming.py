@@ -38,6 +38,17 @@ def test_stream_final_state_equals_batch(spark, stream_job, batch_job):
     assert_same_rows(rows_of_spark(stream_job(spark, d)), rows_of_spark(batch_job(spark, d)))
 
 
+@pytest.mark.parametrize("stream_job,batch_job", [
+    (streams.stream_running_totals, batch.extended_preferences),
+    (streams.stream_append_fold, batch.extended_preferences),
+    (streams.backfill_then_stream, batch.seeded_preferences),
+    (streams.stream_stay_extraction, batch.stay_info),
+])
+def test_stream_final_state_equals_batch_on_odd_rows(spark, stream_job, batch_job):
+    d = tables_dir("odd")
+    assert_same_rows(rows_of_spark(stream_job(spark, d)), rows_of_spark(batch_job(spark, d)))
+
+
 def test_seeded_append_fold_equals_seeded_batch(spark):
     d = tables_dir(SF)
     folded = streams.stream_append_fold(spark, d, seeded=True)
