@@ -8,7 +8,7 @@ from staylens.operators import booking_checks as bc
 from staylens.operators import index_audit as ia
 from staylens.operators import weather_checks as wc
 from staylens.sources import bookings_of_year, scan_booking_year, tables
-from staylens.sources.weather import MESSAGE_POSITION
+from staylens.sources.weather import DAY_FIELDS, MESSAGE_POSITION
 
 UPDATE_YEAR = 2017
 
@@ -41,37 +41,40 @@ def late_booking_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_bookings(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR) -> DataFrame:
     """Bookings of ``year`` that find no weather row for their hotel and check-in day."""
     b = bookings_of_year(tables.bookings(spark, tables_dir), year)
-    return bc.unmatched_bookings(b, tables.weather(spark, tables_dir))
+    return bc.unmatched_bookings(b, tables.weather(spark, tables_dir, fields=["id", "wthr_date"]))
 
 
 def booking_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year and hotel: rows delivered, rows with weather, stays, erroneous stays."""
-    return bc.booking_funnel(tables.bookings(spark, tables_dir), tables.weather(spark, tables_dir))
+    weather = tables.weather(spark, tables_dir, fields=DAY_FIELDS)
+    return bc.booking_funnel(tables.bookings(spark, tables_dir), weather)
 
 
 def weather_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hotel-days with several weather rows."""
-    return wc.weather_duplicates(tables.weather(spark, tables_dir))
+    return wc.weather_duplicates(tables.weather(spark, tables_dir, fields=DAY_FIELDS))
 
 
 def weather_latest_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One weather row per hotel-day, from its latest message."""
-    return wc.weather_latest_per_day(tables.weather(spark, tables_dir, keep=MESSAGE_POSITION))
+    return wc.weather_latest_per_day(tables.weather(spark, tables_dir, MESSAGE_POSITION, DAY_FIELDS))
 
 
 def hotel_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current record per hotel from the weather messages."""
-    return wc.hotel_directory(tables.weather(spark, tables_dir, keep=MESSAGE_POSITION))
+    return wc.hotel_directory(tables.weather(spark, tables_dir, MESSAGE_POSITION, ["id", *wc.HOTEL_FIELDS]))
 
 
 def weather_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather messages whose hotel id, date or temperature failed to decode."""
-    return wc.weather_decode_failures(tables.weather(spark, tables_dir, keep=["partition", "offset", "value"]))
+    return wc.weather_decode_failures(
+        tables.weather(spark, tables_dir, ["partition", "offset", "value"], DAY_FIELDS))
 
 
 def late_weather_messages(spark: SparkSession, tables_dir: str, days: int = 2) -> DataFrame:
     """Weather messages produced more than ``days`` days after the day they describe."""
-    return wc.late_weather_messages(tables.weather(spark, tables_dir, keep=MESSAGE_POSITION), days)
+    weather = tables.weather(spark, tables_dir, MESSAGE_POSITION, ["id", "wthr_date"])
+    return wc.late_weather_messages(weather, days)
 
 
 def index_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

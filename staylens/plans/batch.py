@@ -15,27 +15,33 @@ from staylens.operators import stays as st
 from staylens.plans.workspace import new_run_dir, write_snapshot
 from staylens.schemas import CLASS_COUNTER_COLUMNS
 from staylens.sources import bookings_of_year, tables
+from staylens.sources.weather import DAY_FIELDS
 
 UPDATE_YEAR, SEED_YEAR = 2017, 2016
 
 
+def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather messages decoded to the fields a stay needs (hotel, day, temperature)."""
+    return tables.weather(spark, tables_dir, fields=DAY_FIELDS)
+
+
 def _year_bookings(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
     return bookings_of_year(tables.bookings(spark, tables_dir), year)
 
 
 def _counts(spark: SparkSession, tables_dir: str, year: int, mode: str) -> DataFrame:
     return prefs.booking_stay_counts(_year_bookings(spark, tables_dir, year),
-                                     tables.weather(spark, tables_dir), mode)
+                                     _weather(spark, tables_dir), mode)
 
 
 def weather_join(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR) -> DataFrame:
     """Each booking of ``year`` paired with every weather row of its hotel and check-in day."""
-    return st.weather_join(_year_bookings(spark, tables_dir, year), tables.weather(spark, tables_dir))
+    return st.weather_join(_year_bookings(spark, tables_dir, year), _weather(spark, tables_dir))
 
 
 def temperature_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather rows warmer than 0 °C: id, wthr_date, avg_tmpr_c."""
-    return st.temperature_filter(tables.weather(spark, tables_dir))
+    return st.temperature_filter(_weather(spark, tables_dir))
 
 
 def stay_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +53,7 @@ def stay_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stay_info(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR) -> DataFrame:
     """Stays of ``year``: hotel_id, duration, srch_children_cnt, one row per warm pair."""
-    return st.stay_info(_year_bookings(spark, tables_dir, year), tables.weather(spark, tables_dir))
+    return st.stay_info(_year_bookings(spark, tables_dir, year), _weather(spark, tables_dir))
 
 
 def stay_class(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR) -> DataFrame:
@@ -97,7 +103,7 @@ def duration_preferences(spark: SparkSession, tables_dir: str, year: int = UPDAT
 def yearly_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extended preferences of every delivery year at once, in one pass keyed by year."""
     counts = prefs.booking_stay_counts(tables.bookings(spark, tables_dir),
-                                       tables.weather(spark, tables_dir), prefs.EXTENDED, keys=["year"])
+                                       _weather(spark, tables_dir), prefs.EXTENDED, keys=["year"])
     return prefs.finish_preferences(counts, keys=["year"])
 
 

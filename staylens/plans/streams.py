@@ -28,12 +28,18 @@ from staylens.sinks import (
     start_file_stream,
 )
 from staylens.sources import bookings_of_year, stream_bookings, tables
+from staylens.sources.weather import DAY_FIELDS
 from staylens.streaming import append_fold_preferences, running_preferences, start_update_stream
 
 UPDATE_YEAR, SEED_YEAR = 2017, 2016
 UNTIL_DONE = {"availableNow": True}
 
 
+def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather messages decoded to the fields a stay needs (hotel, day, temperature)."""
+    return tables.weather(spark, tables_dir, fields=DAY_FIELDS)
+
+
 def booking_stream(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The bookings table of ``tables_dir`` as a file stream of one delivery year's rows."""
@@ -50,7 +56,7 @@ def _run_running(spark: SparkSession, tables_dir: str, name: str, mode: str = pr
                  seeded: bool = False, label_rule: str = "argmax", stamp: str = "bucket",
                  changelog: bool = False) -> DataFrame:
     run_dir = new_run_dir(spark, name)
-    weights = store_weather_days(tables.weather(spark, tables_dir), run_dir)
+    weights = store_weather_days(_weather(spark, tables_dir), run_dir)
     seed = store_seed(_history(spark, tables_dir), None, run_dir, weights=weights) if seeded else None
     updates = running_preferences(booking_stream(spark, tables_dir), weights, mode, seed, label_rule, stamp)
     out = f"{run_dir}/changelog"
@@ -100,14 +106,14 @@ def _run_append(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame
 
 def stream_static_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The booking stream joined in each micro-batch to the weather rows read once."""
-    weather = tables.weather(spark, tables_dir)
+    weather = _weather(spark, tables_dir)
     return _run_append(spark, tables_dir, "stream_static_join",
                        st.weather_join(booking_stream(spark, tables_dir), weather))
 
 
 def stream_stay_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stays extracted from the booking stream with the batch rules."""
-    weather = tables.weather(spark, tables_dir)
+    weather = _weather(spark, tables_dir)
     rows = st.stay_info(booking_stream(spark, tables_dir), weather)
     return _run_append(spark, tables_dir, "stream_stay_extraction", rows).select(*STAY_SCHEMA.fieldNames())
 
@@ -119,7 +125,7 @@ def stream_append_fold(spark: SparkSession, tables_dir: str, seeded: bool = Fals
     ordered by their class total.
     """
     run_dir = new_run_dir(spark, "stream_append_fold")
-    weights = store_weather_days(tables.weather(spark, tables_dir), run_dir)
+    weights = store_weather_days(_weather(spark, tables_dir), run_dir)
     seed = store_seed(_history(spark, tables_dir), None, run_dir, weights=weights) if seeded else None
     rows = append_fold_preferences(booking_stream(spark, tables_dir), weights, seed=seed)
     out = f"{run_dir}/rows"
@@ -135,7 +141,7 @@ def backfill_then_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "backfill_then_stream")
     out = f"{run_dir}/index"
     run_application(_history(spark, tables_dir), booking_stream(spark, tables_dir),
-                    tables.weather(spark, tables_dir), run_dir, BulkFileSink(out),
+                    _weather(spark, tables_dir), run_dir, BulkFileSink(out),
                     UNTIL_DONE).awaitTermination()
     return latest_per_key(read_bulk_index(spark, out))
 
@@ -145,7 +151,7 @@ def search_upsert_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "search_upsert_by_hotel")
     out = f"{run_dir}/index"
     run_application(_history(spark, tables_dir), booking_stream(spark, tables_dir),
-                    tables.weather(spark, tables_dir), run_dir, BulkFileSink(out, id_column="hotelId"),
+                    _weather(spark, tables_dir), run_dir, BulkFileSink(out, id_column="hotelId"),
                     UNTIL_DONE).awaitTermination()
     return read_bulk_index(spark, out, id_column="hotelId").drop("batch_id")
 
@@ -156,6 +162,6 @@ def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "console_sink")
     out = f"{run_dir}/printed"
     run_application(_history(spark, tables_dir), booking_stream(spark, tables_dir),
-                    tables.weather(spark, tables_dir), run_dir,
+                    _weather(spark, tables_dir), run_dir,
                     TeeSink(ConsoleSink(100), BatchFolderSink(out, "parquet")), UNTIL_DONE).awaitTermination()
     return read_batches(spark, out, "parquet")

@@ -33,9 +33,10 @@ def weather_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, WEATHER_FEED))
 
 
-def weather(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """Decoded weather messages, one row per message."""
-    return decode_weather(weather_messages(spark, tables_dir), keep)
+def weather(spark: SparkSession, tables_dir: str, keep: list[str] | None = None,
+            fields: list[str] | None = None) -> DataFrame:
+    """Decoded weather messages, one row per message: ``keep`` message columns and ``fields``."""
+    return decode_weather(weather_messages(spark, tables_dir), keep, fields)
 
 
 def preference_docs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staylens.schemas import WEATHER_SCHEMA
 
@@ -36,10 +37,28 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load()
 
 
-def payload_struct(value: Column | str = "value") -> Column:
-    """The message value, read as UTF-8 JSON, as a struct of the 11 weather fields."""
+# The fields a stay needs: hotel, day and temperature.
+DAY_FIELDS = ["id", "wthr_date", "avg_tmpr_c"]
+
+
+def payload_schema(fields: list[str] | None = None) -> T.StructType:
+    """The payload schema, or the part of it holding ``fields`` (in payload order)."""
+    if fields is None:
+        return WEATHER_SCHEMA
+    unknown = set(fields) - set(WEATHER_SCHEMA.fieldNames())
+    if unknown:
+        raise ValueError(f"not weather fields: {sorted(unknown)}")
+    return T.StructType([f for f in WEATHER_SCHEMA.fields if f.name in fields])
+
+
+def payload_struct(value: Column | str = "value", fields: list[str] | None = None) -> Column:
+    """The message value, read as UTF-8 JSON, as a struct of the weather fields (all 11 by default).
+
+    Each field decodes on its own, so asking for fewer fields changes no value, it only skips
+    converting the others.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value.cast("string"), WEATHER_SCHEMA)
+    return F.from_json(value.cast("string"), payload_schema(fields))
 
 
 def is_json_object(value: Column | str = "value") -> Column:
@@ -48,12 +67,14 @@ def is_json_object(value: Column | str = "value") -> Column:
     return F.json_object_keys(value.cast("string")).isNotNull()
 
 
-def decode_weather(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per message with the 11 decoded weather fields, preceded by the ``keep`` columns.
+def decode_weather(messages: DataFrame, keep: list[str] | None = None,
+                   fields: list[str] | None = None) -> DataFrame:
+    """One row per message with the decoded weather ``fields`` (default all 11), preceded by the
+    ``keep`` columns.
 
     The payload struct is spread into columns by a one-element generator.  Filters on decoded
     fields then stay above the parse instead of being pushed into the scan with a copy of
     ``from_json`` each, so every payload is parsed exactly once.
     """
     keep = list(keep or [])
-    return messages.select(*keep, F.inline(F.array(payload_struct("value"))))
+    return messages.select(*keep, F.inline(F.array(payload_struct("value", fields))))

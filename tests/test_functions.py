@@ -133,3 +133,13 @@ def test_temperature_threshold(spark):
                               "id long, wthr_date string, avg_tmpr_c double")
     kept = [r.avg_tmpr_c for r in temperature_filter(w).collect()]
     assert len(kept) == 2 and 0.1 in kept and any(v != v for v in kept)
+
+
+def test_decoding_fewer_fields_changes_no_value(spark):
+    from staylens.sources import tables
+    from tests.conftest import rows_of_spark, tables_dir
+
+    msgs = tables.weather_messages(spark, tables_dir("odd"))
+    fields = ["id", "wthr_date", "avg_tmpr_c"]
+    full = decode_weather(msgs).select(*fields)
+    assert rows_of_spark(decode_weather(msgs, fields=fields)) == rows_of_spark(full)
