@@ -69,3 +69,18 @@ def late_weather_messages(weather: DataFrame, days: int = 2) -> DataFrame:
     lag = F.datediff(utc_date("timestamp"), strict_date("wthr_date"))
     return (weather.select("partition", "offset", "id", "wthr_date", lag.alias("lag_days"))
             .where(F.col("lag_days") > F.lit(days)))
+
+
+def weather_gaps(weather: DataFrame) -> DataFrame:
+    """Per hotel, the span of days its messages describe and how many days in it have none.
+
+    Output: id, first_day, last_day, days_with_weather, missing_days.  Bookings checking in on
+    a missing day can never form a stay.  Only dates written year-month-day count.
+    """
+    days = (weather.where(F.col("id").isNotNull())
+            .select("id", strict_date("wthr_date").alias("_day"))
+            .where(F.col("_day").isNotNull()).distinct())
+    per_hotel = days.groupBy("id").agg(F.min("_day").alias("first_day"), F.max("_day").alias("last_day"),
+                                       F.count(F.lit(1)).alias("days_with_weather"))
+    span = F.datediff("last_day", "first_day") + F.lit(1)
+    return per_hotel.withColumn("missing_days", span - F.col("days_with_weather"))

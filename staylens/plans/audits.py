@@ -100,3 +100,8 @@ def index_counter_regressions(spark: SparkSession, tables_dir: str) -> DataFrame
 def current_totals_from_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current totals and documented label of every hotel, from its published snapshots."""
     return ia.current_totals(tables.preference_docs(spark, tables_dir))
+
+
+def weather_gaps_per_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hotel, the days within its weather span that have no weather message."""
+    return wc.weather_gaps(tables.weather(spark, tables_dir, fields=["id", "wthr_date"]))

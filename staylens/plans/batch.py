@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions import bucket_timestamp, stay_duration
+from staylens.functions import bucket_timestamp, stay_duration, strict_date
 from staylens.operators import preferences as prefs
 from staylens.operators import stays as st
 from staylens.plans.workspace import new_run_dir, write_snapshot
@@ -177,3 +177,13 @@ def popular_class_shift(spark: SparkSession, tables_dir: str, seed_year: int = S
     after = seeded_preferences(spark, tables_dir, seed_year, update_year).select(
         "hotelId", F.col("mostPopularStay").alias("label_2017"))
     return before.join(after, "hotelId").where(F.col("label_2016") != F.col("label_2017"))
+
+
+def monthly_preferences(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR) -> DataFrame:
+    """Extended preferences of ``year`` per hotel and check-in month (``YYYY-MM``), to show how
+    the most popular class moves through the seasons.  Check-ins that are not dates fall under
+    a NULL month."""
+    bookings = _year_bookings(spark, tables_dir, year).withColumn(
+        "month", F.date_format(strict_date("srch_ci"), "yyyy-MM"))
+    counts = prefs.booking_stay_counts(bookings, _weather(spark, tables_dir), prefs.EXTENDED, keys=["month"])
+    return prefs.finish_preferences(counts, keys=["month"]).drop("batchTimestamp")

@@ -327,3 +327,20 @@ SELECT hotelId, {_COUNTERS}, {_argmax()} AS mostPopularStay FROM (
 
 STREAM_LEGACY_LABEL = _with(_WEATHER_CTES, _stays(2017), _counts("c", "stays_2017", True)) + f"""
 SELECT hotelId, {_BUCKET} AS batchTimestamp, {_COUNTERS}, {_legacy()} AS mostPopularStay FROM c"""
+
+# ---- queries of this library beyond the job itself ----
+
+WEATHER_GAPS_PER_HOTEL = _with(_WEATHER_CTES) + f"""
+SELECT id, min(d) AS first_day, max(d) AS last_day, count(*) AS days_with_weather,
+       CAST(max(d) - min(d) + 1 - count(*) AS BIGINT) AS missing_days
+FROM (SELECT DISTINCT id, {_date('wthr_date')} AS d FROM weather WHERE id IS NOT NULL)
+WHERE d IS NOT NULL GROUP BY id"""
+
+_MONTH_STAYS = f"""stays_month AS (
+  SELECT strftime({_date('b.srch_ci')}, '%Y-%m') AS month, b.hotel_id, {_DURATION} AS duration, b.srch_children_cnt
+  FROM bookings b JOIN weather w ON b.hotel_id = w.id AND b.srch_ci = w.wthr_date
+  WHERE b.year = 2017 AND w.avg_tmpr_c > 0
+)"""
+
+MONTHLY_PREFERENCES = _with(_WEATHER_CTES, _MONTH_STAYS, _counts("c", "stays_month", True, keys="month, ")) + f"""
+SELECT month, hotelId, {_COUNTERS}, {_argmax()} AS mostPopularStay FROM c"""

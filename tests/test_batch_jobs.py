@@ -32,6 +32,7 @@ JOBS = {
     "seeded_preferences_extended_history": (batch.seeded_preferences_extended_history,
                                             E.SEEDED_PREFERENCES_EXTENDED_HISTORY),
     "popular_class_shift": (batch.popular_class_shift, E.POPULAR_CLASS_SHIFT),
+    "monthly_preferences": (batch.monthly_preferences, E.MONTHLY_PREFERENCES),
 }
 
 
@@ -61,6 +62,7 @@ AUDITS = {
     "index_consistency_check": (audits.index_consistency_check, E.INDEX_CONSISTENCY_CHECK),
     "index_counter_regressions": (audits.index_counter_regressions, E.INDEX_COUNTER_REGRESSIONS),
     "current_totals_from_index": (audits.current_totals_from_index, E.CURRENT_TOTALS_FROM_INDEX),
+    "weather_gaps_per_hotel": (audits.weather_gaps_per_hotel, E.WEATHER_GAPS_PER_HOTEL),
 }
 
 
