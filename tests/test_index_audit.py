@@ -38,7 +38,8 @@ def test_counter_regressions(spark):
     # c1 and c2 share a total, so each counter that differs regresses one way or the other
     assert got[3] == ["erroneousData", "shortStay"]
     assert 1 not in got and 4 not in got
-    assert got[2] == sorted(got[2]) and "withChildren" in got[2] and "shortStay" in got[2]
+    # b3 (total 2) has more long stays than b2 (7) and b1 (12); b2 more children than b1
+    assert got[2] == ["longStay", "withChildren"]
 
 
 def test_counter_regressions_by_brute_force(spark):
