@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions import bucket_timestamp, stay_duration, strict_date
+from staylens.functions import bucket_timestamp, most_popular, stay_duration, strict_date
 from staylens.operators import preferences as prefs
 from staylens.operators import stays as st
 from staylens.plans.workspace import new_run_dir, write_snapshot
@@ -156,12 +156,22 @@ def history_baseline(spark: SparkSession, tables_dir: str, year: int = SEED_YEAR
     return store_history_baseline(spark, tables_dir, new_run_dir(spark, "history_baseline"), year, mode)
 
 
+def _seeded_counts(spark: SparkSession, tables_dir: str, seed_year: int, update_year: int,
+                   seed_mode: str) -> tuple[DataFrame, DataFrame]:
+    """(seed counts, seeded update counts), sharing one weather decode."""
+    weights = st.warm_day_weights(_weather(spark, tables_dir))
+    seed = prefs.booking_stay_counts(_year_bookings(spark, tables_dir, seed_year), None, seed_mode,
+                                     weights=weights)
+    update = prefs.booking_stay_counts(_year_bookings(spark, tables_dir, update_year), None, prefs.EXTENDED,
+                                       weights=weights)
+    return seed, prefs.with_seed(update, seed)
+
+
 def seeded_preferences(spark: SparkSession, tables_dir: str, seed_year: int = SEED_YEAR,
                        update_year: int = UPDATE_YEAR, seed_mode: str = prefs.DURATION_ONLY) -> DataFrame:
     """Extended preferences of ``update_year`` added onto the ``seed_year`` baseline, in one run."""
-    seed = _counts(spark, tables_dir, seed_year, seed_mode)
-    counts = prefs.with_seed(_counts(spark, tables_dir, update_year, prefs.EXTENDED), seed)
-    return prefs.finish_preferences(counts)
+    _, seeded = _seeded_counts(spark, tables_dir, seed_year, update_year, seed_mode)
+    return prefs.finish_preferences(seeded)
 
 
 def seeded_preferences_extended_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,18 +182,7 @@ def seeded_preferences_extended_history(spark: SparkSession, tables_dir: str) ->
 def popular_class_shift(spark: SparkSession, tables_dir: str, seed_year: int = SEED_YEAR,
                         update_year: int = UPDATE_YEAR) -> DataFrame:
     """Hotels whose most popular class changed from the baseline to the seeded totals."""
-    before = history_counts(spark, tables_dir, seed_year).select(
-        "hotelId", F.col("mostPopularStay").alias("label_2016"))
-    after = seeded_preferences(spark, tables_dir, seed_year, update_year).select(
-        "hotelId", F.col("mostPopularStay").alias("label_2017"))
+    seed, seeded = _seeded_counts(spark, tables_dir, seed_year, update_year, prefs.DURATION_ONLY)
+    before = seed.select("hotelId", most_popular("argmax").alias("label_2016"))
+    after = seeded.select("hotelId", most_popular("argmax").alias("label_2017"))
     return before.join(after, "hotelId").where(F.col("label_2016") != F.col("label_2017"))
-
-
-def monthly_preferences(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR) -> DataFrame:
-    """Extended preferences of ``year`` per hotel and check-in month (``YYYY-MM``), to show how
-    the most popular class moves through the seasons.  Check-ins that are not dates fall under
-    a NULL month."""
-    bookings = _year_bookings(spark, tables_dir, year).withColumn(
-        "month", F.date_format(strict_date("srch_ci"), "yyyy-MM"))
-    counts = prefs.booking_stay_counts(bookings, _weather(spark, tables_dir), prefs.EXTENDED, keys=["month"])
-    return prefs.finish_preferences(counts, keys=["month"]).drop("batchTimestamp")
