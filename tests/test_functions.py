@@ -89,6 +89,7 @@ def test_utc_date_ignores_session_zone(spark):
 
 
 def test_weather_decoding_rules(spark):
+    # Made-up payloads for the test, some deliberately broken (not JSON, truncated, quoted numbers).
     payloads = [
         '{"id":1,"wthr_date":"2017-08-01","avg_tmpr_c":2,"x":1}',
         "nope",

@@ -87,6 +87,7 @@ def test_changelog_rows_are_cumulative_snapshots(spark):
 
 
 # ---- a hand-built scenario: weather, history and two delivered micro-batches ----
+# All rows below are made up for the test.
 
 WEATHER = [  # hotel id, day, average Celsius
     (1, "2016-10-01", 12.0), (1, "2017-08-01", 20.0), (1, "2017-08-02", 0.0),
