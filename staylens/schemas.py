@@ -2,7 +2,7 @@
 
 Nothing is inferred: every reader is given one of these schemas, so a file with a missing
 column reads it as NULL and a stray column is ignored.  The misspellings (``is_mbile``,
-``srch_adults_int``, ``standart...``) are part of the published data contract and are kept.
+``srch_adults_int``, ``standart...``) are part of the published data format and are kept.
 """
 
 from __future__ import annotations
