@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staylens.functions import bucket_timestamp, most_popular, stay_duration, strict_date
 from staylens.operators import preferences as prefs
 from staylens.operators import stays as st
-from staylens.plans.workspace import new_run_dir, write_snapshot
+from staylens.plans.workspace import join_snapshot, new_run_dir
 from staylens.schemas import CLASS_COUNTER_COLUMNS
 from staylens.sources import bookings_of_year, tables
 from staylens.sources.weather import DAY_FIELDS
@@ -140,12 +140,13 @@ def history_counts(spark: SparkSession, tables_dir: str, year: int = SEED_YEAR,
 
 def store_history_baseline(spark: SparkSession, tables_dir: str, path: str, year: int = SEED_YEAR,
                            mode: str = prefs.DURATION_ONLY) -> DataFrame:
-    """Write the history baseline once as an immutable snapshot keyed by hotelId; return it.
+    """Write the history baseline once as an immutable snapshot keyed (bucketed) by hotelId and
+    return it, ready to be joined by hotel.
 
     An existing complete snapshot at ``path`` is reused.  A snapshot holding a hotelId twice
     is rejected.
     """
-    seed = write_snapshot(history_counts(spark, tables_dir, year, mode), path, sort_by=["hotelId"])
+    seed = join_snapshot(history_counts(spark, tables_dir, year, mode), path, ["hotelId"])
     prefs.check_unique_hotels(seed)
     return seed
 
