@@ -30,22 +30,41 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/staylens/{name}-{uuid.uuid4().hex[:16]}"
 
 
+def _fs_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in its file system (local, HDFS, object store...)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs_path(spark, path)
     return int(fs.getContentSummary(hpath).getLength())
 
 
+_BUCKET_MARKER = "_buckets_"
+
+
+def _mark_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    """Record the bucket count of a snapshot in an empty marker file, which readers ignore."""
+    fs, hpath = _fs_path(spark, f"{path}/{_BUCKET_MARKER}{buckets}")
+    fs.create(hpath, False).close()
+
+
+def _recorded_buckets(spark: SparkSession, path: str) -> int | None:
+    fs, hpath = _fs_path(spark, path)
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith(_BUCKET_MARKER) and name[len(_BUCKET_MARKER):].isdigit():
+            return int(name[len(_BUCKET_MARKER):])
+    return None
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
     value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
@@ -60,19 +79,6 @@ def _table_name(path: str) -> str:
     return "staylens_snapshot_" + hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
-def write_snapshot(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Store ``df`` once as an immutable Parquet table at ``path`` and return it read back.
-
-    If a complete snapshot (one with its commit marker) is already there it is reused as is, so
-    a restarted job sees exactly the rows it saw before.  An incomplete folder is an error.
-    """
-    spark = df.sparkSession
-    if not _complete(spark, path):
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        out.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _complete(spark: SparkSession, path: str) -> bool:
     if path_exists(spark, f"{path}/_SUCCESS"):
         return True
@@ -85,27 +91,34 @@ def join_snapshot(df: DataFrame, path: str, keys: list[str], limit_bytes: int |
     """Store ``df`` once at ``path`` for joining on ``keys`` and return the side to join with.
 
     The snapshot is written bucketed by ``keys`` into as many buckets as the session has shuffle
-    partitions, one file per bucket.  If its stored size is within ``limit_bytes`` (default: the
+    partitions, one file per bucket, and the bucket count is recorded beside it, so a later
+    session declares the same buckets whatever its own settings.  If its stored size is within ``limit_bytes`` (default: the
     session's broadcast threshold) the result carries a broadcast hint, so the other side is
     never shuffled for it; otherwise it is the bucketed table, which a join reads already
     partitioned on ``keys`` so that only the other side is shuffled.  A complete snapshot
     already at ``path`` is reused.
     """
     spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = _table_name(path)
     if not _complete(spark, path):
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         staging = f"{name}_{uuid.uuid4().hex[:8]}"
         (df.repartition(buckets, *keys).write.format("parquet").mode("errorifexists")
          .bucketBy(buckets, *keys).option("path", path).saveAsTable(staging))
         spark.sql(f"DROP TABLE {staging}")  # external table: the files stay
-    table = spark.read.parquet(path)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
-    key_list = ", ".join(f"`{k}`" for k in keys)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-              f"CLUSTERED BY ({key_list}) INTO {buckets} BUCKETS LOCATION '{path}'")
+        _mark_buckets(spark, path, buckets)
+    buckets = _recorded_buckets(spark, path)
+    if buckets is None:
+        # Written by a run that stopped before recording its buckets: read it unbucketed.
+        side = spark.read.parquet(path)
+    else:
+        table = spark.read.parquet(path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
+        key_list = ", ".join(f"`{k}`" for k in keys)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                  f"CLUSTERED BY ({key_list}) INTO {buckets} BUCKETS LOCATION '{path}'")
+        side = spark.table(name)
     limit = broadcast_limit(spark) if limit_bytes is None else limit_bytes
-    bucketed = spark.table(name)
     if 0 <= stored_bytes(spark, path) <= limit:
-        return F.broadcast(bucketed)
-    return bucketed
+        return F.broadcast(side)
+    return side

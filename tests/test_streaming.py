@@ -172,3 +172,21 @@ def test_large_static_sides_are_bucketed_not_broadcast(spark, scratch, capsys):
         assert_same_rows(rows_of_spark(got), rows_of_spark(batch.seeded_preferences(spark, d)))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_snapshot_keeps_its_buckets_across_sessions_settings(spark, scratch):
+    from staylens.plans.workspace import join_snapshot
+
+    d = tables_dir(SF)
+    path = os.path.join(scratch, "weights")
+    weights = batch.st.warm_day_weights(batch.tables.weather(spark, d))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        first = rows_of_spark(join_snapshot(weights, path, ["id", "wthr_date"]))
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        again = join_snapshot(weights, path, ["id", "wthr_date"], limit_bytes=-1)
+        assert rows_of_spark(again) == first
+        assert any(name == "_buckets_5" for name in os.listdir(path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
