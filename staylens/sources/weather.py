@@ -67,14 +67,32 @@ def is_json_object(value: Column | str = "value") -> Column:
     return F.json_object_keys(value.cast("string")).isNotNull()
 
 
+def spread_messages(messages: DataFrame) -> DataFrame:
+    """Messages spread over the session's cores when they arrive in fewer partitions than that.
+
+    Parsing JSON is the costly step of reading the topic.  A dump in one small file, or a topic
+    with few partitions, would otherwise parse in one or a few tasks; a large read is already
+    split and is returned unchanged, so no shuffle is added at scale.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def decode_weather(messages: DataFrame, keep: list[str] | None = None,
-                   fields: list[str] | None = None) -> DataFrame:
+                   fields: list[str] | None = None, spread: bool = True) -> DataFrame:
     """One row per message with the decoded weather ``fields`` (default all 11), preceded by the
     ``keep`` columns.
 
     The payload struct is spread into columns by a one-element generator.  Filters on decoded
     fields then stay above the parse instead of being pushed into the scan with a copy of
-    ``from_json`` each, so every payload is parsed exactly once.
+    ``from_json`` each, so every payload is parsed exactly once.  With ``spread``, an
+    under-partitioned input is first spread over the cores (see ``spread_messages``).
     """
     keep = list(keep or [])
+    if spread:
+        messages = spread_messages(messages)
     return messages.select(*keep, F.inline(F.array(payload_struct("value", fields))))
