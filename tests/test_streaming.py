@@ -190,3 +190,27 @@ def test_snapshot_keeps_its_buckets_across_sessions_settings(spark, scratch):
         assert any(name == "_buckets_5" for name in os.listdir(path))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_reused_seed_snapshot_with_repeated_hotel_is_rejected(spark, scratch):
+    from staylens.plans.workspace import join_snapshot
+
+    weather = spark.createDataFrame(WEATHER, "id long, wthr_date string, avg_tmpr_c double")
+    history = _bookings(spark, HISTORY, 100)
+    # A made-up seed snapshot that holds hotel 1 twice, left where the application keeps its seed.
+    bad = spark.createDataFrame([(1, "x", 0, 0, 1, 0, 0, 0, "short_stay"), (1, "x", 0, 0, 0, 1, 0, 0, "standart_stay")],
+                                "hotelId long, batchTimestamp string, withChildren long, erroneousData long, "
+                                "shortStay long, standartStay long, standartExtendedStay long, longStay long, "
+                                "mostPopularStay string")
+    join_snapshot(bad, application.snapshot_paths(scratch)["seed"], ["hotelId"])
+    with pytest.raises(ValueError, match="hotelId 1 2 times"):
+        application.store_seed(history, weather, scratch)
+
+
+def test_incomplete_snapshot_folder_is_an_error(spark, scratch):
+    from staylens.plans.workspace import join_snapshot
+
+    path = os.path.join(scratch, "half-written")
+    os.makedirs(path)
+    with pytest.raises(ValueError, match="incomplete snapshot"):
+        join_snapshot(spark.range(3), path, ["id"])
