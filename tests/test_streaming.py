@@ -13,7 +13,8 @@ from staylens.operators import preferences as prefs
 from staylens.plans import application, batch, streams
 from staylens.schemas import BOOKING_SCHEMA, PREFERENCE_COLUMNS
 from staylens.sinks import BatchFolderSink, latest_per_key, read_batches
-from staylens.sources import AVRO, stream_bookings
+from staylens.operators.stays import warm_day_weights
+from staylens.sources import AVRO, bookings_of_year, stream_bookings, tables
 from tests.conftest import assert_same_rows, rows_of_spark, tables_dir
 
 SF = "sf0.01"
@@ -59,7 +60,7 @@ def test_legacy_label_stream(spark):
     d = tables_dir(SF)
     got = streams.stream_legacy_label(spark, d)
     counts = prefs.booking_stay_counts(
-        batch._year_bookings(spark, d, 2017), batch.tables.weather(spark, d), prefs.EXTENDED)
+        bookings_of_year(tables.bookings(spark, d), 2017), tables.weather(spark, d), prefs.EXTENDED)
     expected = prefs.finish_preferences(counts, label_rule="legacy")
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
 
@@ -156,9 +157,9 @@ def test_large_static_sides_are_bucketed_not_broadcast(spark, scratch, capsys):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        weather = batch.tables.weather(spark, d)
+        weather = tables.weather(spark, d)
         weights = application.store_weather_days(weather, scratch)
-        seed = application.store_seed(batch._year_bookings(spark, d, 2016), None, scratch, weights=weights)
+        seed = application.store_seed(bookings_of_year(tables.bookings(spark, d), 2016), None, scratch, weights=weights)
         updates = streams.running_preferences(streams.booking_stream(spark, d), weights, seed=seed)
         out = os.path.join(scratch, "log")
         q = streams.start_update_stream(updates, BatchFolderSink(out, "parquet"), os.path.join(scratch, "ck"),
@@ -179,7 +180,7 @@ def test_snapshot_keeps_its_buckets_across_sessions_settings(spark, scratch):
 
     d = tables_dir(SF)
     path = os.path.join(scratch, "weights")
-    weights = batch.st.warm_day_weights(batch.tables.weather(spark, d))
+    weights = warm_day_weights(tables.weather(spark, d))
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "5")
