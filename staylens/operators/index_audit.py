@@ -53,22 +53,46 @@ def consistency_check(docs: DataFrame) -> DataFrame:
             .where(F.col("problem").isNotNull()))
 
 
-def counter_regressions(docs: DataFrame) -> DataFrame:
+def counter_regressions(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     """Hotels with two snapshots a, b where total(a) <= total(b) but a counter is larger in a.
 
     Snapshots are first reduced to one row per (hotel, total) with each counter's min and max;
     a counter regresses iff the max over all totals up to and including t exceeds the min at t.
-    The running max is a window ordered by total, so no pairs of snapshots are ever formed.
+    That running max is computed in two levels, so no hotel is ever sorted in one task and no
+    pairs of snapshots are formed:
+
+    1. rows are range-partitioned on (hotel, total) into ``ranges`` ordered ranges (default: the
+       session's shuffle partitions), which splits a hotel with very many totals across ranges;
+       the running max is taken within each (hotel, range);
+    2. each (hotel, range) also receives the max of the earlier ranges of the same hotel, from a
+       summary holding at most one row per range and hotel.
+
     Output: hotelId and the sorted names of the regressing counters.
     """
+    spark = docs.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_total = (docs.withColumn("_total", _total(COUNTER_COLUMNS))
                  .groupBy("hotelId", "_total")
                  .agg(*[F.min(c).alias(f"_min_{c}") for c in COUNTER_COLUMNS],
                       *[F.max(c).alias(f"_max_{c}") for c in COUNTER_COLUMNS]))
-    upto = Window.partitionBy("hotelId").orderBy("_total").rangeBetween(Window.unboundedPreceding, 0)
-    flagged = per_total.select(
+    ranged = (per_total.repartitionByRange(n, "hotelId", "_total")
+              .withColumn("_range", F.spark_partition_id()))
+
+    within = (Window.partitionBy("hotelId", "_range").orderBy("_total")
+              .rangeBetween(Window.unboundedPreceding, 0))
+    running = ranged.select(
+        "hotelId", "_range", *[f"_min_{c}" for c in COUNTER_COLUMNS],
+        *[F.max(f"_max_{c}").over(within).alias(f"_run_{c}") for c in COUNTER_COLUMNS])
+
+    earlier = Window.partitionBy("hotelId").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (ranged.groupBy("hotelId", "_range")
+             .agg(*[F.max(f"_max_{c}").alias(f"_range_{c}") for c in COUNTER_COLUMNS])
+             .select("hotelId", "_range",
+                     *[F.max(f"_range_{c}").over(earlier).alias(f"_carry_{c}") for c in COUNTER_COLUMNS]))
+
+    flagged = running.join(carry, ["hotelId", "_range"]).select(
         "hotelId",
-        *[(F.max(f"_max_{c}").over(upto) > F.col(f"_min_{c}")).alias(c) for c in COUNTER_COLUMNS])
+        *[(F.greatest(f"_run_{c}", f"_carry_{c}") > F.col(f"_min_{c}")).alias(c) for c in COUNTER_COLUMNS])
     per_hotel = flagged.groupBy("hotelId").agg(*[F.max(F.col(c)).alias(c) for c in COUNTER_COLUMNS])
     names = F.array_sort(F.filter(
         F.array(*[F.when(F.col(c), F.lit(c)) for c in COUNTER_COLUMNS]), lambda x: x.isNotNull()))

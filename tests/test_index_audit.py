@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from staylens.operators import index_audit as ia
 from staylens.schemas import PREFERENCE_DOC_SCHEMA
 
@@ -42,7 +44,8 @@ def test_counter_regressions(spark):
     assert got[2] == ["longStay", "withChildren"]
 
 
-def test_counter_regressions_by_brute_force(spark):
+@pytest.mark.parametrize("ranges", [None, 1, 3, 7])
+def test_counter_regressions_by_brute_force(spark, ranges):
     counters = ["withChildren", "erroneousData", "shortStay", "standartStay", "standartExtendedStay", "longStay"]
     expected: dict[int, set[str]] = {}
     rows = [dict(zip(PREFERENCE_DOC_SCHEMA.fieldNames(), d)) for d in DOCS]
@@ -54,7 +57,7 @@ def test_counter_regressions_by_brute_force(spark):
                 for c in counters:
                     if a[c] > b[c]:
                         expected.setdefault(a["hotelId"], set()).add(c)
-    got = {r.hotelId: r.counter_names for r in ia.counter_regressions(_docs(spark)).collect()}
+    got = {r.hotelId: r.counter_names for r in ia.counter_regressions(_docs(spark), ranges).collect()}
     assert got == {h: sorted(names) for h, names in expected.items()}
 
 
@@ -75,3 +78,16 @@ def test_current_totals(spark):
     assert (got[1].withChildren, got[1].shortStay, got[1].standartStay, got[1].longStay) == (1, 2, 3, 1)
     assert got[1].mostPopularStay == "standart_stay"
     assert got[4].mostPopularStay == "short_stay"
+
+
+def test_counter_regressions_on_a_long_history(spark):
+    """One hotel with many snapshots spread over several ranges; one late dip must be found."""
+    rows = []
+    for i in range(400):
+        rows.append((f"h{i}", 9, "1625310294", 0, 0, i, i, 0, 0, "short_stay"))
+    # made up: the largest snapshot, whose short stays dip below those of most earlier ones
+    rows.append(("dip", 9, "1625310294", 0, 0, 10, 900, 0, 0, "standart_stay"))
+    docs = spark.createDataFrame(rows, PREFERENCE_DOC_SCHEMA)
+    for ranges in (1, 5, 16):
+        got = {r.hotelId: r.counter_names for r in ia.counter_regressions(docs, ranges).collect()}
+        assert got == {9: ["shortStay"]}
