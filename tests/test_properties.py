@@ -54,3 +54,50 @@ def test_stay_rows_match_a_plain_python_count(spark, bookings, weather):
                     and (temp != temp or temp > 0):
                 expected += 1
     assert stays.stay_info(b, w).count() == expected
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(bookings=st.lists(st.tuples(HOTELS, DAYS, CHECKOUTS, st.sampled_from([None, 0, 1, 2])),
+                         min_size=1, max_size=30),
+       weather=WEATHER, parts=st.integers(min_value=1, max_value=4))
+def test_any_split_into_micro_batches_ends_at_the_batch_result(spark, bookings, weather, parts):
+    import os
+    import tempfile
+
+    from staylens.schemas import BOOKING_SCHEMA
+    from staylens.sinks import BatchFolderSink, latest_per_key, read_batches, start_file_stream
+    from staylens.sources import AVRO, stream_bookings
+    from staylens.streaming import append_fold_preferences, running_preferences, start_update_stream
+
+    root = tempfile.mkdtemp(prefix="staylens-split-")
+    folder = os.path.join(root, "year=2017")
+    cols = BOOKING_SCHEMA.fieldNames()
+    rows = []
+    for i, (hotel, ci, co, kids) in enumerate(bookings):
+        rec = dict.fromkeys(cols)
+        rec.update(id=i, date_time="2017-01-01 00:00:00", hotel_id=hotel, srch_ci=ci, srch_co=co,
+                   srch_children_cnt=kids)
+        rows.append(tuple(rec[c] for c in cols))
+    for k in range(parts):
+        part = rows[k::parts]
+        if part:
+            spark.createDataFrame(part, BOOKING_SCHEMA).coalesce(1).write.format(AVRO).mode("append").save(folder)
+    w = spark.createDataFrame(weather, WEATHER_DDL)
+    weights = stays.warm_day_weights(w)
+    expected = rows_of_spark(prefs.preferences(spark.createDataFrame(rows, BOOKING_SCHEMA), w))
+
+    running = running_preferences(stream_bookings(spark, folder, "avro", max_files_per_trigger=1), weights)
+    q = start_update_stream(running, BatchFolderSink(os.path.join(root, "log"), "parquet"),
+                            os.path.join(root, "ck1"), {"availableNow": True})
+    q.awaitTermination()
+    log = os.path.join(root, "log")
+    got = rows_of_spark(latest_per_key(read_batches(spark, log, "parquet"))) if os.path.exists(log) else Counter()
+    assert got == expected
+
+    folded = append_fold_preferences(stream_bookings(spark, folder, "avro", max_files_per_trigger=1), weights)
+    out = os.path.join(root, "fold")
+    start_file_stream(folded, out, os.path.join(root, "ck2"), "parquet", {"availableNow": True}).awaitTermination()
+    written = spark.read.schema(folded.schema).parquet(out)
+    total = sum(written[c] for c in CLASS_COUNTER_COLUMNS)
+    got_fold = rows_of_spark(latest_per_key(written.withColumn("_t", total), order="_t").select(*folded.columns))
+    assert got_fold == expected
