@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.paths import fs_path, path_exists, stored_bytes
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's ``spark.checkpoint.dir``; a new temp folder only in local mode without one."""
@@ -30,34 +32,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/staylens/{name}-{uuid.uuid4().hex[:16]}"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists in its file system (local, HDFS, object store...)."""
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``."""
-    fs, hpath = _fs_path(spark, path)
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 _BUCKET_MARKER = "_buckets_"
 
 
 def _mark_buckets(spark: SparkSession, path: str, buckets: int) -> None:
     """Record the bucket count of a snapshot in an empty marker file, which readers ignore."""
-    fs, hpath = _fs_path(spark, f"{path}/{_BUCKET_MARKER}{buckets}")
+    fs, hpath = fs_path(spark, f"{path}/{_BUCKET_MARKER}{buckets}")
     fs.create(hpath, False).close()
 
 
 def _recorded_buckets(spark: SparkSession, path: str) -> int | None:
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = fs_path(spark, path)
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if name.startswith(_BUCKET_MARKER) and name[len(_BUCKET_MARKER):].isdigit():

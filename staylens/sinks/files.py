@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.paths import path_exists
 from staylens.schemas import PREFERENCE_COLUMNS, PREFERENCES_SCHEMA
 from staylens.sources.bookings import data_format
 
@@ -34,8 +35,11 @@ class BatchFolderSink:
 
 def read_batches(spark: SparkSession, path: str, fmt: str = "avro",
                  schema: T.StructType = PREFERENCES_SCHEMA) -> DataFrame:
-    """Everything a ``BatchFolderSink`` wrote, with the explicit ``schema`` and a batch_id column."""
+    """Everything a ``BatchFolderSink`` wrote, with the explicit ``schema`` and a batch_id column;
+    empty if no micro-batch has been written yet."""
     full = T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType(), True)])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
     return spark.read.format(data_format(fmt)).schema(full).load(path)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.paths import path_exists
 from staylens.schemas import PREFERENCE_COLUMNS, PREFERENCES_SCHEMA
 from staylens.sinks.files import BATCH_ID, latest_per_key
 
@@ -67,6 +68,8 @@ def read_bulk_documents(spark: SparkSession, path: str, schema: T.StructType = P
     Files are read line by line; action lines are recognised by their ``index`` object and
     skipped, since a document carries its own id column.
     """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(BATCH_ID, T.LongType())]))
     lines = spark.read.text(path)
     is_action = F.from_json("value", _action_schema())["index"].isNotNull()
     docs = lines.where(~is_action).select(F.from_json("value", schema).alias("_d"),

@@ -88,3 +88,8 @@ def test_bulk_files_as_index_contents(spark, scratch):
     assert rows_of_spark(contents) == rows_of_spark(_prefs(spark, [ROWS[0]] + newer))
     appended = read_bulk_index(spark, out)
     assert appended.count() == 3
+
+
+def test_reading_before_any_micro_batch_is_empty(spark, scratch):
+    assert read_batches(spark, os.path.join(scratch, "none"), "avro").count() == 0
+    assert read_bulk_index(spark, os.path.join(scratch, "none"), id_column="hotelId").count() == 0
