@@ -93,3 +93,14 @@ def test_bulk_files_as_index_contents(spark, scratch):
 def test_reading_before_any_micro_batch_is_empty(spark, scratch):
     assert read_batches(spark, os.path.join(scratch, "none"), "avro").count() == 0
     assert read_bulk_index(spark, os.path.join(scratch, "none"), id_column="hotelId").count() == 0
+
+
+def test_bulk_export_of_the_sample_tables_parses_back_exactly(spark):
+    from staylens.plans import batch, publishing
+    from tests.conftest import tables_dir
+
+    d = tables_dir("sf0.01")
+    lines = publishing.search_bulk_export(spark, d)
+    assert lines.where(F.col("action") != F.lit('{"index":{"_index":"preferences"}}')).count() == 0
+    parsed = lines.select(F.from_json("doc", PREFERENCES_SCHEMA).alias("d")).select("d.*")
+    assert rows_of_spark(parsed) == rows_of_spark(batch.extended_preferences(spark, d))

@@ -215,3 +215,15 @@ def test_incomplete_snapshot_folder_is_an_error(spark, scratch):
     os.makedirs(path)
     with pytest.raises(ValueError, match="incomplete snapshot"):
         join_snapshot(spark.range(3), path, ["id"])
+
+
+def test_changelog_is_cumulative_and_ends_at_the_seeded_totals(spark):
+    from pyspark.sql import Window
+
+    d = tables_dir(SF)
+    log = streams.stream_changelog(spark, d)
+    assert_same_rows(rows_of_spark(latest_per_key(log)), rows_of_spark(batch.seeded_preferences(spark, d)))
+    previous = Window.partitionBy("hotelId").orderBy("batch_id")
+    counters = PREFERENCE_COLUMNS[2:8]
+    drops = log.select("hotelId", *[(F.col(c) < F.lag(c).over(previous)).alias(c) for c in counters])
+    assert drops.where(" OR ".join(counters)).count() == 0
