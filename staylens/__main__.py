@@ -42,6 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--seed-mode", choices=list(prefs.MODES), default=prefs.DURATION_ONLY)
     p.add_argument("--label-rule", choices=["argmax", "legacy"], default="argmax")
     p.add_argument("--until-done", action="store_true", help="stop once the files present are processed")
+    p.add_argument("--max-files-per-trigger", type=int,
+                   help="booking files per micro-batch (default: all new files), bounding each micro-batch")
     return p
 
 
@@ -67,7 +69,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         raise SystemExit("give --kafka-servers or --weather-dump")
     history = scan_booking_year(spark, args.bookings, args.history_year, args.bookings_format)
-    stream = stream_bookings(spark, f"{args.bookings.rstrip('/')}/year={args.update_year}", args.bookings_format)
+    stream = stream_bookings(spark, f"{args.bookings.rstrip('/')}/year={args.update_year}", args.bookings_format,
+                             max_files_per_trigger=args.max_files_per_trigger)
     trigger = {"availableNow": True} if args.until_done else None
     query = backfill_then_stream(history, stream, decode_weather(messages), args.work_dir, _sink(args),
                                  trigger, seed_mode=args.seed_mode, label_rule=args.label_rule)
