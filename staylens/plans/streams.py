@@ -15,7 +15,7 @@ from staylens.operators import preferences as prefs
 from staylens.operators import stays as st
 from staylens.plans.application import backfill_then_stream as run_application
 from staylens.plans.application import store_seed, store_weather_days
-from staylens.plans.workspace import new_run_dir
+from staylens.plans.workspace import join_snapshot, new_run_dir
 from staylens.schemas import STAY_SCHEMA
 from staylens.sinks import (
     BatchFolderSink,
@@ -48,6 +48,11 @@ def booking_stream(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR
                            max_files_per_trigger=max_files_per_trigger)
 
 
+def _weather_rows_once(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
+    """Decoded weather rows read once and stored for the stream to join (keyed by hotel-day)."""
+    return join_snapshot(_weather(spark, tables_dir), f"{run_dir}/weather_rows", ["id", "wthr_date"])
+
+
 def _history(spark: SparkSession, tables_dir: str, year: int = SEED_YEAR) -> DataFrame:
     return bookings_of_year(tables.bookings(spark, tables_dir), year)
 
@@ -97,25 +102,25 @@ def stream_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_running(spark, tables_dir, "stream_changelog", seeded=True, changelog=True)
 
 
-def _run_append(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame) -> DataFrame:
-    run_dir = new_run_dir(spark, name)
+def _run_append(spark: SparkSession, run_dir: str, rows: DataFrame) -> DataFrame:
     out = f"{run_dir}/rows"
     start_file_stream(rows, out, f"{run_dir}/checkpoint", "parquet", UNTIL_DONE).awaitTermination()
     return spark.read.schema(rows.schema).parquet(out)
 
 
 def stream_static_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The booking stream joined in each micro-batch to the weather rows read once."""
-    weather = _weather(spark, tables_dir)
-    return _run_append(spark, tables_dir, "stream_static_join",
-                       st.weather_join(booking_stream(spark, tables_dir), weather))
+    """The booking stream joined in each micro-batch to the weather rows read once at start."""
+    run_dir = new_run_dir(spark, "stream_static_join")
+    weather = _weather_rows_once(spark, tables_dir, run_dir)
+    return _run_append(spark, run_dir, st.weather_join(booking_stream(spark, tables_dir), weather))
 
 
 def stream_stay_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stays extracted from the booking stream with the batch rules."""
-    weather = _weather(spark, tables_dir)
+    run_dir = new_run_dir(spark, "stream_stay_extraction")
+    weather = _weather_rows_once(spark, tables_dir, run_dir)
     rows = st.stay_info(booking_stream(spark, tables_dir), weather)
-    return _run_append(spark, tables_dir, "stream_stay_extraction", rows).select(*STAY_SCHEMA.fieldNames())
+    return _run_append(spark, run_dir, rows).select(*STAY_SCHEMA.fieldNames())
 
 
 def stream_append_fold(spark: SparkSession, tables_dir: str, seeded: bool = False) -> DataFrame:
