@@ -104,3 +104,28 @@ def test_bulk_export_of_the_sample_tables_parses_back_exactly(spark):
     assert lines.where(F.col("action") != F.lit('{"index":{"_index":"preferences"}}')).count() == 0
     parsed = lines.select(F.from_json("doc", PREFERENCES_SCHEMA).alias("d")).select("d.*")
     assert rows_of_spark(parsed) == rows_of_spark(batch.extended_preferences(spark, d))
+
+
+def test_search_index_sink_options():
+    from staylens.sinks import SearchIndexSink
+
+    plain = SearchIndexSink("preferences", "es1", 9201)
+    assert plain.options == {"es.nodes": "es1", "es.port": "9201", "es.nodes.wan.only": "true"}
+    keyed = SearchIndexSink(id_column="hotelId")
+    assert keyed.options["es.mapping.id"] == "hotelId" and keyed.index == "preferences"
+
+
+def test_console_sinks(spark, scratch, capsys):
+    from staylens.sinks import ConsoleSink, console_writer
+
+    ConsoleSink(100)(_prefs(spark), 3)
+    out = capsys.readouterr().out
+    assert "batch 3" in out and "7301648213" in out and "Ünïcode — täst" in out
+
+    folder = os.path.join(scratch, "in")
+    _prefs(spark).write.parquet(folder)
+    stream = spark.readStream.schema(PREFERENCES_SCHEMA).parquet(folder)
+    q = (console_writer(stream, num_rows=100, output_mode="append")
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sum(p["numInputRows"] for p in q.recentProgress) == len(ROWS)
