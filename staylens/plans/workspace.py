@@ -32,24 +32,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/staylens/{name}-{uuid.uuid4().hex[:16]}"
 
 
-_BUCKET_MARKER = "_buckets_"
-
-
-def _mark_buckets(spark: SparkSession, path: str, buckets: int) -> None:
-    """Record the bucket count of a snapshot in an empty marker file, which readers ignore."""
-    fs, hpath = fs_path(spark, f"{path}/{_BUCKET_MARKER}{buckets}")
-    fs.create(hpath, False).close()
-
-
-def _recorded_buckets(spark: SparkSession, path: str) -> int | None:
-    fs, hpath = fs_path(spark, path)
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(_BUCKET_MARKER) and name[len(_BUCKET_MARKER):].isdigit():
-            return int(name[len(_BUCKET_MARKER):])
-    return None
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
     value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
@@ -72,38 +54,51 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return False
 
 
+_BUCKETED = "buckets_"
+
+
+def _bucketed_copy(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """(folder, bucket count) of a complete bucketed copy under ``path``, if one was written."""
+    fs, hpath = fs_path(spark, path)
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith(_BUCKETED) and name[len(_BUCKETED):].isdigit() and _complete(spark, f"{path}/{name}"):
+            return f"{path}/{name}", int(name[len(_BUCKETED):])
+    return None
+
+
 def join_snapshot(df: DataFrame, path: str, keys: list[str], limit_bytes: int | None = None) -> DataFrame:
-    """Store ``df`` once at ``path`` for joining on ``keys`` and return the side to join with.
-
-    The snapshot is written bucketed by ``keys`` into as many buckets as the session has shuffle
-    partitions, one file per bucket, and the bucket count is recorded beside it, so a later
-    session declares the same buckets whatever its own settings.  If its stored size is within ``limit_bytes`` (default: the
-    session's broadcast threshold) the result carries a broadcast hint, so the other side is
-    never shuffled for it; otherwise it is the bucketed table, which a join reads already
-    partitioned on ``keys`` so that only the other side is shuffled.  A complete snapshot
-    already at ``path`` is reused.
+    """Store ``df`` once under ``path`` for joining on ``keys`` and return the side to join with.
+
+    The rows are stored once as a plain Parquet snapshot (``<path>/rows``) and its stored size
+    is checked.  Within ``limit_bytes`` (default: the session's broadcast threshold) the result
+    carries a broadcast hint, so the other side of a join is never shuffled for it.  Beyond it,
+    a copy bucketed by ``keys`` into as many buckets as the session has shuffle partitions is
+    written once (``<path>/buckets_<n>``) and returned as a catalog table: a join then reads it
+    already partitioned on ``keys`` and shuffles only the other side.  Everything already
+    complete under ``path`` is reused, so a restarted job joins exactly what it joined before.
     """
     spark = df.sparkSession
+    rows = f"{path}/rows"
+    if not _complete(spark, rows):
+        df.write.mode("errorifexists").parquet(rows)
+    limit = broadcast_limit(spark) if limit_bytes is None else limit_bytes
+    if 0 <= stored_bytes(spark, rows) <= limit:
+        return F.broadcast(spark.read.parquet(rows))
+    copy = _bucketed_copy(spark, path)
     name = _table_name(path)
-    if not _complete(spark, path):
+    if copy is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        folder = f"{path}/{_BUCKETED}{buckets}"
         staging = f"{name}_{uuid.uuid4().hex[:8]}"
-        (df.repartition(buckets, *keys).write.format("parquet").mode("errorifexists")
-         .bucketBy(buckets, *keys).option("path", path).saveAsTable(staging))
+        (spark.read.parquet(rows).repartition(buckets, *keys).write.format("parquet").mode("errorifexists")
+         .bucketBy(buckets, *keys).option("path", folder).saveAsTable(staging))
         spark.sql(f"DROP TABLE {staging}")  # external table: the files stay
-        _mark_buckets(spark, path, buckets)
-    buckets = _recorded_buckets(spark, path)
-    if buckets is None:
-        # Written by a run that stopped before recording its buckets: read it unbucketed.
-        side = spark.read.parquet(path)
-    else:
-        table = spark.read.parquet(path)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
-        key_list = ", ".join(f"`{k}`" for k in keys)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-                  f"CLUSTERED BY ({key_list}) INTO {buckets} BUCKETS LOCATION '{path}'")
-        side = spark.table(name)
-    limit = broadcast_limit(spark) if limit_bytes is None else limit_bytes
-    if 0 <= stored_bytes(spark, path) <= limit:
-        return F.broadcast(side)
-    return side
+        copy = folder, buckets
+    folder, buckets = copy
+    schema = spark.read.parquet(rows).schema
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    key_list = ", ".join(f"`{k}`" for k in keys)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+              f"CLUSTERED BY ({key_list}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    return spark.table(name)

@@ -184,15 +184,23 @@ def test_snapshot_keeps_its_buckets_across_sessions_settings(spark, scratch):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "5")
-        first = rows_of_spark(join_snapshot(weights, path, ["id", "wthr_date"]))
+        first = rows_of_spark(join_snapshot(weights, path, ["id", "wthr_date"], limit_bytes=-1))
         spark.conf.set("spark.sql.shuffle.partitions", "7")
         again = join_snapshot(weights, path, ["id", "wthr_date"], limit_bytes=-1)
         assert rows_of_spark(again) == first
-        assert any(name == "_buckets_5" for name in os.listdir(path))
+        assert sorted(n for n in os.listdir(path) if not n.startswith(".")) == ["buckets_5", "rows"]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
+def test_small_snapshot_is_broadcast_without_a_bucketed_copy(spark, scratch):
+    from staylens.plans.workspace import join_snapshot
+
+    side = join_snapshot(spark.range(10), os.path.join(scratch, "small"), ["id"])
+    assert "broadcast" in side._jdf.queryExecution().analyzed().toString().lower()
+    assert sorted(n for n in os.listdir(os.path.join(scratch, "small")) if not n.startswith(".")) == ["rows"]
+
+
 def test_reused_seed_snapshot_with_repeated_hotel_is_rejected(spark, scratch):
     from staylens.plans.workspace import join_snapshot
 
@@ -212,7 +220,7 @@ def test_incomplete_snapshot_folder_is_an_error(spark, scratch):
     from staylens.plans.workspace import join_snapshot
 
     path = os.path.join(scratch, "half-written")
-    os.makedirs(path)
+    os.makedirs(os.path.join(path, "rows"))
     with pytest.raises(ValueError, match="incomplete snapshot"):
         join_snapshot(spark.range(3), path, ["id"])
 
