@@ -62,13 +62,19 @@ def store_seed(history_bookings: DataFrame, weather: DataFrame | None, work_dir:
 def backfill_then_stream(history_bookings: DataFrame, update_stream: DataFrame, weather: DataFrame,
                          work_dir: str, sink: Sink, trigger: dict | None = None,
                          seed_mode: str = prefs.DURATION_ONLY, label_rule: str = "argmax",
-                         stamp: str = "bucket") -> StreamingQuery:
+                         stamp: str = "bucket", partitions: int | None = None) -> StreamingQuery:
     """Seed from ``history_bookings``, then keep seeded totals over ``update_stream``.
 
     ``weather`` is the decoded weather topic, read once.  ``sink`` receives every micro-batch of
     updates.  Returns the running query; with ``trigger={"availableNow": True}`` it stops once
     the files present are processed, otherwise it runs until stopped.
+
+    ``partitions`` sets the session's shuffle partitions before anything is stored: it becomes
+    the number of state partitions (fixed by the checkpoint at the first start, since adaptive
+    execution does not resize streams) and of the bucketed snapshots, which then line up.
     """
+    if partitions:
+        history_bookings.sparkSession.conf.set("spark.sql.shuffle.partitions", str(partitions))
     paths = snapshot_paths(work_dir)
     weights = store_weather_days(weather, work_dir)
     seed = store_seed(history_bookings, None, work_dir, seed_mode, weights=weights)

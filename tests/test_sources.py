@@ -47,8 +47,13 @@ def test_command_line_runs_the_application(spark, scratch):
     folder = tables_dir("sf0.001")
     sink = os.path.join(scratch, "index")
     args = ["--bookings", root, "--weather-dump", tables.table_path(folder, tables.WEATHER_FEED),
-            "--work-dir", os.path.join(scratch, "work"), "--sink", "bulk", "--sink-path", sink, "--until-done"]
-    main(args)
-    main(args)  # a restart over the same files adds nothing
+            "--work-dir", os.path.join(scratch, "work"), "--sink", "bulk", "--sink-path", sink, "--until-done",
+            "--partitions", "4", "--max-files-per-trigger", "2"]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        main(args)
+        main(args)  # a restart over the same files adds nothing
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
     got = latest_per_key(read_bulk_index(spark, sink))
     assert rows_of_spark(got) == rows_of_spark(batch.seeded_preferences(spark, folder))
