@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--es-nodes", default="localhost")
     p.add_argument("--es-port", type=int, default=9200)
     p.add_argument("--id-column", help="document id column (e.g. hotelId) for one document per hotel")
+    p.add_argument("--replay-safe", action="store_true",
+                   help="one document per update under the id <hotelId>-<batch id>, so replays add no copies")
     p.add_argument("--seed-mode", choices=list(prefs.MODES), default=prefs.DURATION_ONLY)
     p.add_argument("--label-rule", choices=["argmax", "legacy"], default="argmax")
     p.add_argument("--until-done", action="store_true", help="stop once the files present are processed")
@@ -51,13 +53,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def _sink(args: argparse.Namespace):
     if args.sink == "search":
-        return SearchIndexSink(args.index, args.es_nodes, args.es_port, args.id_column)
+        return SearchIndexSink(args.index, args.es_nodes, args.es_port, args.id_column,
+                               replay_safe=args.replay_safe)
     if args.sink == "console":
         return ConsoleSink(100)
     if not args.sink_path:
         raise SystemExit(f"--sink {args.sink} needs --sink-path")
     if args.sink == "bulk":
-        return BulkFileSink(args.sink_path, args.index, args.id_column)
+        return BulkFileSink(args.sink_path, args.index, args.id_column, replay_safe=args.replay_safe)
     return BatchFolderSink(args.sink_path, args.sink)
 
 

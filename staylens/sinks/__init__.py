@@ -10,10 +10,11 @@ from staylens.sinks.search import (
     bulk_text,
     read_bulk_documents,
     read_bulk_index,
+    with_replay_id,
 )
 
 __all__ = [
     "INDEX", "BatchFolderSink", "BulkFileSink", "ConsoleSink", "SearchIndexSink", "TeeSink", "bulk_lines",
     "bulk_text", "console_writer", "latest_per_key", "read_batches", "read_bulk_index",
-    "read_bulk_documents", "start_file_stream",
+    "read_bulk_documents", "start_file_stream", "with_replay_id",
 ]

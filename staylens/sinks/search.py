@@ -46,14 +46,31 @@ def bulk_text(lines: DataFrame) -> DataFrame:
     return lines.select(F.concat_ws("\n", "action", "doc").alias("value"))
 
 
+REPLAY_ID = "_doc_id"
+
+
+def with_replay_id(batch: DataFrame, batch_id: int, key: str = "hotelId") -> DataFrame:
+    """``batch`` with a document id ``<key>-<batch id>``: one document per update, and sending a
+    micro-batch again overwrites its documents instead of adding copies."""
+    return batch.withColumn(REPLAY_ID, F.concat_ws("-", F.col(key).cast("string"), F.lit(str(batch_id))))
+
+
 class BulkFileSink:
-    """``foreachBatch`` writer of bulk requests: micro-batch N goes to ``<path>/batch_id=N``."""
+    """``foreachBatch`` writer of bulk requests: micro-batch N goes to ``<path>/batch_id=N``.
 
-    def __init__(self, path: str, index: str = INDEX, id_column: str | None = None):
+    With ``replay_safe`` (and no ``id_column``) each request carries the id of
+    ``with_replay_id``, so the files can be sent to an index more than once.
+    """
+
+    def __init__(self, path: str, index: str = INDEX, id_column: str | None = None, replay_safe: bool = False):
         self.path, self.index, self.id_column = path.rstrip("/"), index, id_column
+        self.replay_safe = replay_safe and id_column is None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (bulk_text(bulk_lines(batch, self.index, self.id_column))
+        id_column = self.id_column
+        if self.replay_safe:
+            batch, id_column = with_replay_id(batch, batch_id), REPLAY_ID
+        (bulk_text(bulk_lines(batch, self.index, id_column))
          .write.mode("overwrite").text(f"{self.path}/{BATCH_ID}={batch_id}"))
 
 
@@ -92,16 +109,28 @@ def read_bulk_index(spark: SparkSession, path: str, id_column: str | None = None
 
 
 class SearchIndexSink:
-    """``foreachBatch`` writer to an Elasticsearch index through the Spark connector."""
+    """``foreachBatch`` writer to an Elasticsearch index through the Spark connector.
+
+    By default every row is a new document.  With ``id_column`` each row replaces the document
+    of that id.  With ``replay_safe`` (and no ``id_column``) each row is still its own document,
+    under the id of ``with_replay_id``, so a micro-batch replayed after a failure overwrites its
+    documents instead of adding copies.
+    """
 
     def __init__(self, index: str = INDEX, nodes: str = "localhost", port: int = 9200,
-                 id_column: str | None = None, options: dict[str, str] | None = None):
+                 id_column: str | None = None, options: dict[str, str] | None = None,
+                 replay_safe: bool = False):
         self.index = index
+        self.replay_safe = replay_safe and id_column is None
         self.options = {"es.nodes": nodes, "es.port": str(port), "es.nodes.wan.only": "true"}
-        if id_column:
-            self.options["es.mapping.id"] = id_column
+        if id_column or self.replay_safe:
+            self.options["es.mapping.id"] = id_column or REPLAY_ID
             self.options["es.write.operation"] = "index"
+        if self.replay_safe:
+            self.options["es.mapping.exclude"] = REPLAY_ID
         self.options.update(options or {})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.replay_safe:
+            batch = with_replay_id(batch, batch_id)
         batch.write.format(ES_FORMAT).options(**self.options).mode("append").save(self.index)

@@ -129,3 +129,14 @@ def test_console_sinks(spark, scratch, capsys):
          .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sum(p["numInputRows"] for p in q.recentProgress) == len(ROWS)
+
+
+def test_replay_safe_ids(spark, scratch):
+    from staylens.sinks import SearchIndexSink
+
+    sink = SearchIndexSink(replay_safe=True)
+    assert sink.options["es.mapping.id"] == "_doc_id" and sink.options["es.mapping.exclude"] == "_doc_id"
+    out = os.path.join(scratch, "bulk")
+    BulkFileSink(out, replay_safe=True)(_prefs(spark), 7)
+    actions = [json.loads(r.value) for r in spark.read.text(out).collect() if r.value.startswith('{"index"')]
+    assert sorted(a["index"]["_id"] for a in actions) == sorted(f"{r[0]}-7" for r in ROWS)
