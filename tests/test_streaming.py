@@ -235,3 +235,26 @@ def test_changelog_is_cumulative_and_ends_at_the_seeded_totals(spark):
     counters = PREFERENCE_COLUMNS[2:8]
     drops = log.select("hotelId", *[(F.col(c) < F.lag(c).over(previous)).alias(c) for c in counters])
     assert drops.where(" OR ".join(counters)).count() == 0
+
+
+@pytest.mark.parametrize("rule", ["argmax", "legacy"])
+def test_seeded_append_fold_rows_across_restart(spark, scratch, rule):
+    from staylens.sinks import start_file_stream
+    from staylens.streaming import append_fold_preferences
+
+    weather = spark.createDataFrame(WEATHER, "id long, wthr_date string, avg_tmpr_c double")
+    history = _bookings(spark, HISTORY, 100)
+    year_dir = os.path.join(scratch, "bookings", "year=2017")
+    work = os.path.join(scratch, "work")
+    out = os.path.join(scratch, "out")
+    weights = application.store_weather_days(weather, work)
+    seed = application.store_seed(history, None, work, weights=weights)
+    for n, rows in enumerate(BATCHES):
+        _bookings(spark, rows, 1000 * (n + 1)).write.format(AVRO).mode("append").save(year_dir)
+        folded = append_fold_preferences(stream_bookings(spark, year_dir, fmt="avro"), weights, seed=seed,
+                                         label_rule=rule)
+        start_file_stream(folded, out, os.path.join(work, "fold-checkpoint"), "avro",
+                          {"availableNow": True}).awaitTermination()
+    got = spark.read.format(AVRO).load(out).select("hotelId", *PREFERENCE_COLUMNS[2:])
+    label = 8 if rule == "argmax" else 9
+    assert rows_of_spark(got) == Counter(tuple(e[1:8]) + (e[label],) for e in EXPECTED)
