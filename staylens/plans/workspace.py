@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,60 +43,64 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(value)
 
 
+_BUCKETED = "buckets_"
+
+
 def _table_name(path: str) -> str:
     return "staylens_snapshot_" + hashlib.sha1(path.encode()).hexdigest()[:16]
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return True
-    if path_exists(spark, path):
-        raise ValueError(f"{path} holds an incomplete snapshot; move it away or choose another path")
-    return False
+def _attempt_name(prefix: str) -> str:
+    """A new attempt folder name; names sort in the order attempts were made."""
+    return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-_BUCKETED = "buckets_"
-
+def _first_complete(spark: SparkSession, path: str, prefix: str) -> str | None:
+    """The earliest attempt folder under ``path`` named ``prefix...`` that holds a commit marker.
 
-def _bucketed_copy(spark: SparkSession, path: str) -> tuple[str, int] | None:
-    """(folder, bucket count) of a complete bucketed copy under ``path``, if one was written."""
+    Attempts that stopped half-way have no marker and are ignored (never deleted), so a job
+    that failed while storing a snapshot can simply run again.
+    """
+    if not path_exists(spark, path):
+        return None
     fs, hpath = fs_path(spark, path)
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(_BUCKETED) and name[len(_BUCKETED):].isdigit() and _complete(spark, f"{path}/{name}"):
-            return f"{path}/{name}", int(name[len(_BUCKETED):])
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    for name in names:
+        if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
     return None
 
 
 def join_snapshot(df: DataFrame, path: str, keys: list[str], limit_bytes: int | None = None) -> DataFrame:
     """Store ``df`` once under ``path`` for joining on ``keys`` and return the side to join with.
 
-    The rows are stored once as a plain Parquet snapshot (``<path>/rows``) and its stored size
-    is checked.  Within ``limit_bytes`` (default: the session's broadcast threshold) the result
-    carries a broadcast hint, so the other side of a join is never shuffled for it.  Beyond it,
-    a copy bucketed by ``keys`` into as many buckets as the session has shuffle partitions is
-    written once (``<path>/buckets_<n>``) and returned as a catalog table: a join then reads it
-    already partitioned on ``keys`` and shuffles only the other side.  Everything already
-    complete under ``path`` is reused, so a restarted job joins exactly what it joined before.
+    The rows are stored once as a plain Parquet snapshot (``<path>/rows-...``) and its stored
+    size is checked.  Within ``limit_bytes`` (default: the session's broadcast threshold) the
+    result carries a broadcast hint, so the other side of a join is never shuffled for it.
+    Beyond it, a copy bucketed by ``keys`` into as many buckets as the session has shuffle
+    partitions is written once (``<path>/buckets_<n>-...``) and returned as a catalog table: a
+    join then reads it already partitioned on ``keys`` and shuffles only the other side.
+    Whatever is already complete under ``path`` is reused, so a restarted job joins exactly what
+    it joined before; attempts that failed half-way are skipped.
     """
     spark = df.sparkSession
-    rows = f"{path}/rows"
-    if not _complete(spark, rows):
+    rows = _first_complete(spark, path, "rows-")
+    if rows is None:
+        rows = f"{path}/{_attempt_name('rows-')}"
         df.write.mode("errorifexists").parquet(rows)
     limit = broadcast_limit(spark) if limit_bytes is None else limit_bytes
     if 0 <= stored_bytes(spark, rows) <= limit:
         return F.broadcast(spark.read.parquet(rows))
-    copy = _bucketed_copy(spark, path)
+    folder = _first_complete(spark, path, _BUCKETED)
     name = _table_name(path)
-    if copy is None:
+    if folder is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        folder = f"{path}/{_BUCKETED}{buckets}"
+        folder = f"{path}/{_attempt_name(f'{_BUCKETED}{buckets}-')}"
         staging = f"{name}_{uuid.uuid4().hex[:8]}"
         (spark.read.parquet(rows).repartition(buckets, *keys).write.format("parquet").mode("errorifexists")
          .bucketBy(buckets, *keys).option("path", folder).saveAsTable(staging))
         spark.sql(f"DROP TABLE {staging}")  # external table: the files stay
-        copy = folder, buckets
-    folder, buckets = copy
+    buckets = int(folder.rsplit("/", 1)[1][len(_BUCKETED):].split("-", 1)[0])
     schema = spark.read.parquet(rows).schema
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     key_list = ", ".join(f"`{k}`" for k in keys)

@@ -188,7 +188,8 @@ def test_snapshot_keeps_its_buckets_across_sessions_settings(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", "7")
         again = join_snapshot(weights, path, ["id", "wthr_date"], limit_bytes=-1)
         assert rows_of_spark(again) == first
-        assert sorted(n for n in os.listdir(path) if not n.startswith(".")) == ["buckets_5", "rows"]
+        kept = sorted(n.split("-")[0] for n in os.listdir(path) if not n.startswith("."))
+        assert kept == ["buckets_5", "rows"]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
@@ -198,7 +199,8 @@ def test_small_snapshot_is_broadcast_without_a_bucketed_copy(spark, scratch):
 
     side = join_snapshot(spark.range(10), os.path.join(scratch, "small"), ["id"])
     assert "broadcast" in side._jdf.queryExecution().analyzed().toString().lower()
-    assert sorted(n for n in os.listdir(os.path.join(scratch, "small")) if not n.startswith(".")) == ["rows"]
+    kept = [n.split("-")[0] for n in os.listdir(os.path.join(scratch, "small")) if not n.startswith(".")]
+    assert kept == ["rows"]
 
 
 def test_reused_seed_snapshot_with_repeated_hotel_is_rejected(spark, scratch):
@@ -216,13 +218,18 @@ def test_reused_seed_snapshot_with_repeated_hotel_is_rejected(spark, scratch):
         application.store_seed(history, weather, scratch)
 
 
-def test_incomplete_snapshot_folder_is_an_error(spark, scratch):
+def test_a_half_written_snapshot_attempt_is_skipped(spark, scratch):
     from staylens.plans.workspace import join_snapshot
 
-    path = os.path.join(scratch, "half-written")
-    os.makedirs(os.path.join(path, "rows"))
-    with pytest.raises(ValueError, match="incomplete snapshot"):
-        join_snapshot(spark.range(3), path, ["id"])
+    path = os.path.join(scratch, "snap")
+    # made up: an earlier attempt that stopped before its commit marker
+    half = os.path.join(path, "rows-00000000000000000001-dead")
+    os.makedirs(half)
+    side = join_snapshot(spark.range(3), path, ["id"])
+    assert sorted(r.id for r in side.collect()) == [0, 1, 2]
+    assert os.path.isdir(half)
+    again = join_snapshot(spark.range(5), path, ["id"])  # the complete snapshot is reused
+    assert again.count() == 3
 
 
 def test_changelog_is_cumulative_and_ends_at_the_seeded_totals(spark):
