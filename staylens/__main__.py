@@ -44,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--seed-mode", choices=list(prefs.MODES), default=prefs.DURATION_ONLY)
     p.add_argument("--label-rule", choices=["argmax", "legacy"], default="argmax")
     p.add_argument("--until-done", action="store_true", help="stop once the files present are processed")
+    p.add_argument("--refresh-weather", action="store_true",
+                   help="re-read the weather topic in every micro-batch instead of once at start")
     p.add_argument("--partitions", type=int,
                    help="state and snapshot partitions of a new stream (default: spark.sql.shuffle.partitions)")
     p.add_argument("--max-files-per-trigger", type=int,
@@ -79,7 +81,7 @@ def main(argv: list[str] | None = None) -> None:
     trigger = {"availableNow": True} if args.until_done else None
     query = backfill_then_stream(history, stream, decode_weather(messages), args.work_dir, _sink(args),
                                  trigger, seed_mode=args.seed_mode, label_rule=args.label_rule,
-                                 partitions=args.partitions)
+                                 partitions=args.partitions, refresh_weather=args.refresh_weather)
     query.awaitTermination()
 
 

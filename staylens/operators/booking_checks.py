@@ -73,3 +73,22 @@ def booking_funnel(bookings: DataFrame, weather: DataFrame, above: float = 0.0)
                  F.sum(F.when(F.col("weight").isNotNull(), F.col("rows")).otherwise(F.lit(0))).alias("matched"),
                  F.sum(F.col("rows") * weight).alias("stays"),
                  F.sum(F.col("err_rows") * weight).alias("erroneous")))
+
+
+def bookings_before_weather(bookings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per hotel: bookings that have weather for their check-in day (matched_bookings) and how
+    many of them were booked before the first message about that day was produced
+    (weather_after_booking).
+
+    A stream that joins bookings as they arrive to weather read once can never match the
+    latter.  Booking times are read as UTC; ``weather`` must keep the message timestamp.
+    """
+    first = (weather.where(F.col("id").isNotNull() & F.col("wthr_date").isNotNull())
+             .groupBy("id", "wthr_date").agg(F.min("timestamp").alias("_first")))
+    booked = F.unix_micros(F.concat(F.col("date_time"), F.lit("Z")).try_cast("timestamp"))
+    b = (bookings.where(F.col("hotel_id").isNotNull() & F.col("srch_ci").isNotNull())
+         .select("hotel_id", "srch_ci", booked.alias("_booked")))
+    on = (b["hotel_id"] == first["id"]) & (b["srch_ci"] == first["wthr_date"])
+    return (b.join(first, on).groupBy("hotel_id")
+            .agg(F.count(F.lit(1)).alias("matched_bookings"),
+                 F.count_if(F.unix_micros("_first") > F.col("_booked")).alias("weather_after_booking")))

@@ -62,13 +62,20 @@ def store_seed(history_bookings: DataFrame, weather: DataFrame | None, work_dir:
 def backfill_then_stream(history_bookings: DataFrame, update_stream: DataFrame, weather: DataFrame,
                          work_dir: str, sink: Sink, trigger: dict | None = None,
                          seed_mode: str = prefs.DURATION_ONLY, label_rule: str = "argmax",
-                         stamp: str = "bucket", partitions: int | None = None) -> StreamingQuery:
+                         stamp: str = "bucket", partitions: int | None = None,
+                         refresh_weather: bool = False) -> StreamingQuery:
     """Seed from ``history_bookings``, then keep seeded totals over ``update_stream``.
 
     ``weather`` is the decoded weather topic, read once.  ``sink`` receives every micro-batch of
     updates.  Returns the running query; with ``trigger={"availableNow": True}`` it stops once
     the files present are processed, otherwise it runs until stopped.
 
+    By default the stream joins to the weather as stored at the start.  Bookings are mostly made
+    before the weather of their check-in day exists (see ``bookings_before_weather``), so a
+    long-running stream should pass ``refresh_weather=True``: each micro-batch then re-reads
+    ``weather`` (for example a bounded topic read up to its latest offset), at the cost of
+    decoding it again every micro-batch.  The seed always uses the stored snapshot.
+
     ``partitions`` sets the session's shuffle partitions before anything is stored: it becomes
     the number of state partitions (fixed by the checkpoint at the first start, since adaptive
     execution does not resize streams) and of the bucketed snapshots, which then line up.
@@ -78,5 +85,7 @@ def backfill_then_stream(history_bookings: DataFrame, update_stream: DataFrame,
     paths = snapshot_paths(work_dir)
     weights = store_weather_days(weather, work_dir)
     seed = store_seed(history_bookings, None, work_dir, seed_mode, weights=weights)
+    if refresh_weather:
+        weights = warm_day_weights(weather)
     updates = running_preferences(update_stream, weights, prefs.EXTENDED, seed, label_rule, stamp)
     return start_update_stream(updates, sink, paths["checkpoint"], trigger, query_name=None)

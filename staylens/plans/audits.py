@@ -105,3 +105,10 @@ def current_totals_from_index(spark: SparkSession, tables_dir: str) -> DataFrame
 def weather_gaps_per_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hotel, the days within its weather span that have no weather message."""
     return wc.weather_gaps(tables.weather(spark, tables_dir, fields=["id", "wthr_date"]))
+
+
+def bookings_before_weather(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR) -> DataFrame:
+    """Per hotel, bookings of ``year`` booked before their check-in day's weather was produced."""
+    b = bookings_of_year(tables.bookings(spark, tables_dir), year)
+    weather = tables.weather(spark, tables_dir, ["timestamp"], ["id", "wthr_date"])
+    return bc.bookings_before_weather(b, weather)

@@ -344,3 +344,14 @@ _MONTH_STAYS = f"""stays_month AS (
 
 MONTHLY_PREFERENCES = _with(_WEATHER_CTES, _MONTH_STAYS, _counts("c", "stays_month", True, keys="month, ")) + f"""
 SELECT month, hotelId, {_COUNTERS}, {_argmax()} AS mostPopularStay FROM c"""
+
+BOOKINGS_BEFORE_WEATHER = _with(_WEATHER_CTES) + """, first_message AS (
+  SELECT id, wthr_date, min("timestamp") AS first_ts
+  FROM weather WHERE id IS NOT NULL AND wthr_date IS NOT NULL GROUP BY id, wthr_date
+)
+SELECT b.hotel_id, count(*) AS matched_bookings,
+       count(*) FILTER (WHERE epoch_us(f.first_ts)
+                              > epoch_us(try_strptime(b.date_time, '%Y-%m-%d %H:%M:%S'))) AS weather_after_booking
+FROM bookings b JOIN first_message f ON b.hotel_id = f.id AND b.srch_ci = f.wthr_date
+WHERE b.year = 2017
+GROUP BY b.hotel_id"""

@@ -63,6 +63,7 @@ AUDITS = {
     "index_counter_regressions": (audits.index_counter_regressions, E.INDEX_COUNTER_REGRESSIONS),
     "current_totals_from_index": (audits.current_totals_from_index, E.CURRENT_TOTALS_FROM_INDEX),
     "weather_gaps_per_hotel": (audits.weather_gaps_per_hotel, E.WEATHER_GAPS_PER_HOTEL),
+    "bookings_before_weather": (audits.bookings_before_weather, E.BOOKINGS_BEFORE_WEATHER),
 }
 
 

@@ -124,8 +124,8 @@ def _bookings(spark, rows, first_id):
     return spark.createDataFrame(data, BOOKING_SCHEMA)
 
 
-@pytest.mark.parametrize("rule", ["argmax", "legacy"])
-def test_seeded_stream_rows_per_micro_batch_across_restart(spark, scratch, rule):
+@pytest.mark.parametrize("rule,refresh", [("argmax", False), ("legacy", False), ("argmax", True)])
+def test_seeded_stream_rows_per_micro_batch_across_restart(spark, scratch, rule, refresh):
     weather = spark.createDataFrame(WEATHER, "id long, wthr_date string, avg_tmpr_c double")
     history = _bookings(spark, HISTORY, 100)
     year_dir = os.path.join(scratch, "bookings", "year=2017")
@@ -135,7 +135,8 @@ def test_seeded_stream_rows_per_micro_batch_across_restart(spark, scratch, rule)
         _bookings(spark, rows, 1000 * (n + 1)).write.format(AVRO).mode("append").save(year_dir)
         stream = stream_bookings(spark, year_dir, fmt="avro")
         query = application.backfill_then_stream(history, stream, weather, work, BatchFolderSink(out, "avro"),
-                                                 trigger={"availableNow": True}, label_rule=rule)
+                                                 trigger={"availableNow": True}, label_rule=rule,
+                                                 refresh_weather=refresh)
         query.awaitTermination()
         query.stop()
     got = read_batches(spark, out, "avro").select("batch_id", "hotelId", *PREFERENCE_COLUMNS[2:])
@@ -265,3 +266,25 @@ def test_seeded_append_fold_rows_across_restart(spark, scratch, rule):
     got = spark.read.format(AVRO).load(out).select("hotelId", *PREFERENCE_COLUMNS[2:])
     label = 8 if rule == "argmax" else 9
     assert rows_of_spark(got) == Counter(tuple(e[1:8]) + (e[label],) for e in EXPECTED)
+
+
+@pytest.mark.parametrize("refresh", [True, False])
+def test_weather_arriving_between_runs(spark, scratch, refresh):
+    weather_dir = os.path.join(scratch, "weather")
+    later = [w for w in WEATHER if w[0] == 9]
+    spark.createDataFrame([w for w in WEATHER if w[0] != 9], "id long, wthr_date string, avg_tmpr_c double") \
+        .write.parquet(weather_dir)
+    history = _bookings(spark, HISTORY, 100)
+    year_dir = os.path.join(scratch, "bookings", "year=2017")
+    work, out = os.path.join(scratch, "work"), os.path.join(scratch, "out")
+    for n, rows in enumerate(BATCHES):
+        if n == 1:  # hotel 9's weather is produced only now
+            spark.createDataFrame(later, "id long, wthr_date string, avg_tmpr_c double") \
+                .write.mode("append").parquet(weather_dir)
+        _bookings(spark, rows, 1000 * (n + 1)).write.format(AVRO).mode("append").save(year_dir)
+        q = application.backfill_then_stream(history, stream_bookings(spark, year_dir, fmt="avro"),
+                                             spark.read.parquet(weather_dir), work, BatchFolderSink(out, "avro"),
+                                             trigger={"availableNow": True}, refresh_weather=refresh)
+        q.awaitTermination()
+    hotels_in_second = {r.hotelId for r in read_batches(spark, out, "avro").where("batch_id = 1").collect()}
+    assert hotels_in_second == ({1, 9} if refresh else {1})
