@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from staylens.__main__ import main
 from staylens.plans import batch
 from staylens.schemas import BOOKING_COLUMNS
-from staylens.sinks import latest_per_key, read_bulk_index
+from staylens.sinks import latest_per_key, read_batches, read_bulk_index
 from staylens.sources import scan_booking_year, stream_bookings, tables, write_booking_years
 from tests.conftest import rows_of_spark, tables_dir
 
@@ -42,12 +44,13 @@ def test_stream_of_one_year_folder_reads_each_file_once(spark, scratch):
     assert rows_of_spark(got) == rows_of_spark(expected)
 
 
-def test_command_line_runs_the_application(spark, scratch):
+@pytest.mark.parametrize("sink", ["bulk", "avro", "json"])
+def test_command_line_runs_the_application(spark, scratch, sink):
     root = _stage_years(spark, scratch)
     folder = tables_dir("sf0.001")
-    sink = os.path.join(scratch, "index")
+    out = os.path.join(scratch, "out")
     args = ["--bookings", root, "--weather-dump", tables.table_path(folder, tables.WEATHER_FEED),
-            "--work-dir", os.path.join(scratch, "work"), "--sink", "bulk", "--sink-path", sink, "--until-done",
+            "--work-dir", os.path.join(scratch, "work"), "--sink", sink, "--sink-path", out, "--until-done",
             "--partitions", "4", "--max-files-per-trigger", "2"]
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
@@ -55,5 +58,6 @@ def test_command_line_runs_the_application(spark, scratch):
         main(args)  # a restart over the same files adds nothing
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
-    got = latest_per_key(read_bulk_index(spark, sink))
+    written = read_bulk_index(spark, out) if sink == "bulk" else read_batches(spark, out, sink)
+    got = latest_per_key(written)
     assert rows_of_spark(got) == rows_of_spark(batch.seeded_preferences(spark, folder))
