@@ -247,7 +247,7 @@ FROM weather WHERE id IS NOT NULL AND wthr_date IS NOT NULL
 GROUP BY id, wthr_date HAVING count(*) >= 2"""
 
 WEATHER_LATEST_PER_DAY = _with(_WEATHER_CTES) + """
-SELECT id, wthr_date, avg_tmpr_c, "timestamp" FROM (
+SELECT id, wthr_date, avg_tmpr_c, timezone('UTC', "timestamp") AS "timestamp" FROM (
   SELECT *, row_number() OVER (PARTITION BY id, wthr_date
                                ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
   FROM weather WHERE id IS NOT NULL AND wthr_date IS NOT NULL)
