@@ -108,16 +108,19 @@ def weighted_stays(bookings: DataFrame, weather: DataFrame | None = None, keys:
 
 def booking_stay_counts(bookings: DataFrame, weather: DataFrame | None, mode: str = EXTENDED,
                         keys: Sequence[str] = (), above: float = WARM_ABOVE_C,
-                        weights: DataFrame | None = None) -> DataFrame:
+                        weights: DataFrame | None = None, pre_aggregate: bool = True) -> DataFrame:
     """Counters per hotel straight from bookings and weather rows (see the module notes).
 
     ``bookings`` may be batch or streaming; ``weather`` is static.  Pass ``weights`` (from
     ``warm_day_weights``) to reuse a stored weather snapshot instead of ``weather``.
+    ``pre_aggregate=False`` joins booking rows to the weights directly and aggregates per hotel
+    only; that saves a shuffle when the weights are broadcast (small weather), but sends every
+    booking row through the join shuffle otherwise, so it is not the default.
     Output: ``keys``, hotelId and the six counters.
     """
     mode = check_mode(mode)
-    if bookings.isStreaming:
-        # A stream allows one aggregation, so rows are joined as they come and weighted.
+    if bookings.isStreaming or not pre_aggregate:
+        # Rows are joined as they come and weighted (a stream allows only one aggregation).
         rows = weighted_stays(bookings, weather, keys, above, weights)
         aggs = _class_count_aggs(F.col("_class"), F.col("_child"), mode, weight=F.col("weight"))
         return rows.groupBy(*keys, F.col("hotel_id").alias("hotelId")).agg(*aggs)

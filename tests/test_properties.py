@@ -35,6 +35,7 @@ def test_fused_counts_equal_counting_stays(spark, bookings, weather, mode):
     fused = prefs.booking_stay_counts(b, w, mode)
     direct = prefs.count_stays(stays.stay_info(b, w), mode)
     assert rows_of_spark(fused) == rows_of_spark(direct)
+    assert rows_of_spark(prefs.booking_stay_counts(b, w, mode, pre_aggregate=False)) == rows_of_spark(direct)
 
     per_hotel = Counter(r.hotel_id for r in stays.stay_info(b, w).collect())
     for row in fused.collect():
