@@ -144,3 +144,21 @@ def test_decoding_fewer_fields_changes_no_value(spark):
     fields = ["id", "wthr_date", "avg_tmpr_c"]
     full = decode_weather(msgs).select(*fields)
     assert rows_of_spark(decode_weather(msgs, fields=fields)) == rows_of_spark(full)
+
+
+def test_decoding_a_message_stream(spark, scratch):
+    import os
+
+    from staylens.schemas import MESSAGE_SCHEMA
+    from staylens.sources import tables
+    from tests.conftest import rows_of_spark, tables_dir
+
+    folder = tables_dir("odd")
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", "weather_feed.parquet").parquet(folder)
+    decoded = decode_weather(stream, keep=["partition", "offset"], fields=["id", "wthr_date", "avg_tmpr_c"])
+    out = os.path.join(scratch, "out")
+    (decoded.writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch, "ck"))
+     .trigger(availableNow=True).start(out).awaitTermination())
+    batch_decoded = decode_weather(tables.weather_messages(spark, folder), ["partition", "offset"],
+                                   ["id", "wthr_date", "avg_tmpr_c"])
+    assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(batch_decoded)
