@@ -61,3 +61,16 @@ def test_command_line_runs_the_application(spark, scratch, sink):
     written = read_bulk_index(spark, out) if sink == "bulk" else read_batches(spark, out, sink)
     got = latest_per_key(written)
     assert rows_of_spark(got) == rows_of_spark(batch.seeded_preferences(spark, folder))
+
+
+def test_topic_read_names_the_kafka_source(spark):
+    from pyspark.errors import AnalysisException
+
+    from staylens.sources import read_topic
+
+    try:
+        read_topic(spark, "localhost:9092", "weather-by-hotel").schema
+    except AnalysisException as error:  # no Kafka connector on this class path
+        assert "kafka" in str(error).lower()
+    else:
+        pytest.skip("a Kafka connector is present; reading needs a live broker")
