@@ -73,3 +73,15 @@ def test_audit_matches_sql(spark, name, folder):
     job, sql = AUDITS[name]
     actual = rows_of_spark(job(spark, tables_dir(folder)))
     assert_same_rows(actual, rows_of_sql(duck(folder), sql))
+
+
+def test_yearly_preferences_stack_the_single_years(spark):
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    d = tables_dir("odd")
+    years = [r.year for r in batch.tables.bookings(spark, d).select("year").distinct().collect()]
+    stacked = reduce(lambda a, b: a.unionByName(b), [
+        batch.extended_preferences(spark, d, y).select(F.lit(y).cast("int").alias("year"), "*") for y in years])
+    assert rows_of_spark(batch.yearly_preferences(spark, d)) == rows_of_spark(stacked)
