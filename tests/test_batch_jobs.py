@@ -80,8 +80,10 @@ def test_yearly_preferences_stack_the_single_years(spark):
 
     from pyspark.sql import functions as F
 
+    from staylens.sources import tables
+
     d = tables_dir("odd")
-    years = [r.year for r in batch.tables.bookings(spark, d).select("year").distinct().collect()]
+    years = [r.year for r in tables.bookings(spark, d).select("year").distinct().collect()]
     stacked = reduce(lambda a, b: a.unionByName(b), [
         batch.extended_preferences(spark, d, y).select(F.lit(y).cast("int").alias("year"), "*") for y in years])
     assert rows_of_spark(batch.yearly_preferences(spark, d)) == rows_of_spark(stacked)
