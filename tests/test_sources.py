@@ -74,3 +74,14 @@ def test_topic_read_names_the_kafka_source(spark):
         assert "kafka" in str(error).lower()
     else:
         pytest.skip("a Kafka connector is present; reading needs a live broker")
+
+
+def test_running_one_job_writes_its_result(spark, scratch):
+    from staylens.plans import batch
+    from staylens.plans.run import main as run_job
+
+    out = os.path.join(scratch, "prefs")
+    run_job(["batch.extended_preferences", tables_dir("sf0.001"), out])
+    assert rows_of_spark(spark.read.parquet(out)) == rows_of_spark(batch.extended_preferences(spark, tables_dir("sf0.001")))
+    with pytest.raises(SystemExit):
+        run_job(["batch._counts", tables_dir("sf0.001"), os.path.join(scratch, "x")])
