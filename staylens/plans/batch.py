@@ -197,3 +197,15 @@ def monthly_preferences(spark: SparkSession, tables_dir: str, year: int = UPDATE
         "month", F.date_format(strict_date("srch_ci"), "yyyy-MM"))
     counts = prefs.booking_stay_counts(bookings, _weather(spark, tables_dir), prefs.EXTENDED, keys=["month"])
     return prefs.finish_preferences(counts, keys=["month"]).drop("batchTimestamp")
+
+
+def seed_only_hotels(spark: SparkSession, tables_dir: str, seed_year: int = SEED_YEAR,
+                     update_year: int = UPDATE_YEAR) -> DataFrame:
+    """Hotels with stays in the seed year but none in the update year, with their seed counters.
+
+    Seeded totals are published only for hotels touched by the update year, so these hotels
+    never reach the index.
+    """
+    seed, _ = _seeded_counts(spark, tables_dir, seed_year, update_year, prefs.DURATION_ONLY)
+    update = _counts(spark, tables_dir, update_year, prefs.DURATION_ONLY).select("hotelId")
+    return seed.join(update, "hotelId", "left_anti").select("hotelId", *CLASS_COUNTER_COLUMNS)

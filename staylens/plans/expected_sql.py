@@ -355,3 +355,7 @@ SELECT b.hotel_id, count(*) AS matched_bookings,
 FROM bookings b JOIN first_message f ON b.hotel_id = f.id AND b.srch_ci = f.wthr_date
 WHERE b.year = 2017
 GROUP BY b.hotel_id"""
+
+SEED_ONLY_HOTELS = _with(_WEATHER_CTES, _stays(2016), _stays(2017), _counts("seed", "stays_2016", False)) + """
+SELECT hotelId, erroneousData, shortStay, standartStay, standartExtendedStay, longStay FROM seed
+WHERE hotelId NOT IN (SELECT hotel_id FROM stays_2017)"""

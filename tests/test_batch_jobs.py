@@ -33,6 +33,7 @@ JOBS = {
                                             E.SEEDED_PREFERENCES_EXTENDED_HISTORY),
     "popular_class_shift": (batch.popular_class_shift, E.POPULAR_CLASS_SHIFT),
     "monthly_preferences": (batch.monthly_preferences, E.MONTHLY_PREFERENCES),
+    "seed_only_hotels": (batch.seed_only_hotels, E.SEED_ONLY_HOTELS),
 }
 
 
@@ -87,3 +88,27 @@ def test_yearly_preferences_stack_the_single_years(spark):
     stacked = reduce(lambda a, b: a.unionByName(b), [
         batch.extended_preferences(spark, d, y).select(F.lit(y).cast("int").alias("year"), "*") for y in years])
     assert rows_of_spark(batch.yearly_preferences(spark, d)) == rows_of_spark(stacked)
+
+
+def test_seed_only_hotels_on_built_tables(spark, scratch):
+    import json
+    import os
+    from datetime import datetime, timezone
+
+    from staylens.schemas import BOOKING_TABLE_SCHEMA, MESSAGE_SCHEMA
+
+    # Made-up tables: hotel 3 has a 2016 stay only, hotel 1 has stays in both years.
+    weather = [(1, "2016-10-01", 12.0), (3, "2016-10-01", 5.0), (1, "2017-08-01", 20.0)]
+    messages = [(None, bytearray(json.dumps({"id": h, "wthr_date": d, "avg_tmpr_c": t}).encode()), "weather-by-hotel",
+                 0, i, datetime(2017, 1, 1, tzinfo=timezone.utc), 0) for i, (h, d, t) in enumerate(weather)]
+    spark.createDataFrame(messages, MESSAGE_SCHEMA).write.parquet(os.path.join(scratch, "weather_feed.parquet"))
+    cols = BOOKING_TABLE_SCHEMA.fieldNames()
+    rows = []
+    for i, (hotel, ci, co, year) in enumerate([(1, "2016-10-01", "2016-10-04", 2016), (3, "2016-10-01", "2016-10-08", 2016),
+                                               (1, "2017-08-01", "2017-08-02", 2017)]):
+        rec = dict.fromkeys(cols)
+        rec.update(id=i, date_time=f"{year}-01-01 00:00:00", hotel_id=hotel, srch_ci=ci, srch_co=co, year=year)
+        rows.append(tuple(rec[c] for c in cols))
+    spark.createDataFrame(rows, BOOKING_TABLE_SCHEMA).write.parquet(os.path.join(scratch, "bookings.parquet"))
+    got = [tuple(r) for r in batch.seed_only_hotels(spark, scratch).collect()]
+    assert got == [(3, 0, 0, 0, 1, 0)]
