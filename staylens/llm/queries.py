@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.llm.near_duplicates import near_duplicate_classes
+from staylens.llm.personal_data import personal_data_report
+from staylens.llm.quality_rules import score_quality
+from staylens.llm.top_k_search import integer_vectors, top_k
 from staylens.sources.tables import table_path
 
 
@@ -15,3 +19,23 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(_documents(spark, tables_dir))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data spans of every document."""
+    return personal_data_report(_documents(spark, tables_dir))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the documents, by id, teaches nothing (held_out)."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    scored = score_quality(_documents(spark, tables_dir), labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each hundredth vector, by id, the ten others with the highest inner product."""
+    vectors = integer_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
+    return top_k(vectors, vectors.where("vec_id % 100 = 0").select(F.col("vec_id").alias("query_id")), 10)
