@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylens.llm.near_duplicates import near_duplicate_classes
 from staylens.llm.personal_data import personal_data_report
 from staylens.llm.quality_rules import score_quality
+from staylens.llm.tokens import encode_documents, model_content
 from staylens.llm.top_k_search import integer_vectors, top_k
 from staylens.sources.tables import table_path
 
@@ -39,3 +40,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each hundredth vector, by id, the ten others with the highest inner product."""
     vectors = integer_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
     return top_k(vectors, vectors.where("vec_id % 100 = 0").select(F.col("vec_id").alias("query_id")), 10)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(_documents(spark, tables_dir), model_content())
