@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylens.llm.near_duplicates import near_duplicate_classes
 from staylens.llm.personal_data import personal_data_report
 from staylens.llm.quality_rules import score_quality
+from staylens.llm.repeated_bytes import remove_repeated_passages
 from staylens.llm.tokens import encode_documents, model_content
 from staylens.llm.top_k_search import integer_vectors, top_k
 from staylens.sources.tables import table_path
@@ -45,3 +46,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text."""
     return encode_documents(_documents(spark, tables_dir), model_content())
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the 200-byte passages that occur again, as a digest."""
+    kept = remove_repeated_passages(_documents(spark, tables_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -51,15 +51,32 @@ def _powers_of(n: int) -> tuple[np.ndarray, np.ndarray]:
     return made[0][:n], made[1][:n]
 
 
-def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``width`` bytes; equal runs have equal hashes."""
-    if len(data) < width:
-        return np.zeros(0, _U)
-    up, down = _powers_of(len(data) + 1)
-    sums = _prefix_sums(data, up)
-    out = sums[width:] - sums[:-width]
-    out *= down[:len(out)]
-    return mix(out)
+class ByteRuns:
+    """Hashes of runs of bytes; equal runs have equal hashes."""
+
+    def __init__(self, data: np.ndarray):
+        up, self._down = _powers_of(len(data) + 1)
+        self._sums = _prefix_sums(data, up)
+
+    def windows(self, width: int) -> np.ndarray:
+        """The hash of each run of ``width`` bytes."""
+        if len(self._sums) <= width:
+            return np.zeros(0, _U)
+        out = self._sums[width:] - self._sums[:-width]
+        out *= self._down[:len(out)]
+        return mix(out)
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of the bytes from each start up to its end."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(_U))
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbouring values."""
+    done = 1
+    while 2 * done <= width:
+        values, done = np.minimum(values[:-done], values[done:]), 2 * done
+    return np.minimum(values[:done - width], values[width - done:]) if done < width else values
 
 
 def _prefix_sums(data: np.ndarray, up: np.ndarray) -> np.ndarray:
