@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.llm.contamination import contaminated_documents
 from staylens.llm.near_duplicates import near_duplicate_classes
 from staylens.llm.personal_data import personal_data_report
 from staylens.llm.quality_rules import score_quality
@@ -52,3 +53,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without the 200-byte passages that occur again, as a digest."""
     kept = remove_repeated_passages(_documents(spark, tables_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return contaminated_documents(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
