@@ -25,7 +25,7 @@ def duplicate_booking_rows(bookings: DataFrame) -> DataFrame:
 
 def amended_bookings(bookings: DataFrame) -> DataFrame:
     """Ids with two or more distinct rows: versions, first_seen and last_seen booking times."""
-    versions = bookings.select(*ALL_COLUMNS).distinct()
+    versions = bookings.select(*ALL_COLUMNS).repartition("id").distinct()  # one shuffle serves both steps
     return (versions.groupBy("id")
             .agg(F.count(F.lit(1)).alias("versions"),
                  F.min("date_time").alias("first_seen"), F.max("date_time").alias("last_seen"))

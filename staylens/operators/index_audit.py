@@ -41,7 +41,7 @@ def _problems() -> list[tuple[str, object]]:
         ("negative_counter", reduce(lambda a, b: a | b, [F.col(c) < 0 for c in COUNTER_COLUMNS])),
         ("children_exceed_stays", F.col("withChildren") > _total(CLASS_COUNTER_COLUMNS)),
         ("label_mismatch", ~(label.eqNullSafe(most_popular("argmax")) | label.eqNullSafe(most_popular("legacy")))),
-        ("missing_timestamp", F.col("batchTimestamp").isNull() | ~F.col("batchTimestamp").rlike(r"^-?[0-9]+$")),
+        ("missing_timestamp", F.col("batchTimestamp").isNull() | ~F.col("batchTimestamp").rlike(r"^-?[0-9]+\z")),
     ]
 
 
@@ -53,7 +53,11 @@ def consistency_check(docs: DataFrame) -> DataFrame:
             .where(F.col("problem").isNotNull()))
 
 
-def counter_regressions(docs: DataFrame, ranges: int | None = None) -> DataFrame:
+#: Totals are split into ranges this wide; a hotel has at most one row for each total.
+TOTALS_PER_RANGE = 10_000
+
+
+def counter_regressions(docs: DataFrame, width: int = TOTALS_PER_RANGE) -> DataFrame:
     """Hotels with two snapshots a, b where total(a) <= total(b) but a counter is larger in a.
 
     Snapshots are first reduced to one row per (hotel, total) with each counter's min and max;
@@ -61,22 +65,18 @@ def counter_regressions(docs: DataFrame, ranges: int | None = None) -> DataFrame
     That running max is computed in two levels, so no hotel is ever sorted in one task and no
     pairs of snapshots are formed:
 
-    1. rows are range-partitioned on (hotel, total) into ``ranges`` ordered ranges (default: the
-       session's shuffle partitions), which splits a hotel with very many totals across ranges;
-       the running max is taken within each (hotel, range);
+    1. totals are split into ranges of ``width``, so that a hotel with very many totals has many
+       ranges of at most ``width`` rows; the running max is taken within each (hotel, range);
     2. each (hotel, range) also receives the max of the earlier ranges of the same hotel, from a
        summary holding at most one row per range and hotel.
 
     Output: hotelId and the sorted names of the regressing counters.
     """
-    spark = docs.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_total = (docs.withColumn("_total", _total(COUNTER_COLUMNS))
                  .groupBy("hotelId", "_total")
                  .agg(*[F.min(c).alias(f"_min_{c}") for c in COUNTER_COLUMNS],
                       *[F.max(c).alias(f"_max_{c}") for c in COUNTER_COLUMNS]))
-    ranged = (per_total.repartitionByRange(n, "hotelId", "_total")
-              .withColumn("_range", F.spark_partition_id()))
+    ranged = per_total.withColumn("_range", F.floor(F.col("_total") / F.lit(width)))
 
     within = (Window.partitionBy("hotelId", "_range").orderBy("_total")
               .rangeBetween(Window.unboundedPreceding, 0))

@@ -44,8 +44,8 @@ def test_counter_regressions(spark):
     assert got[2] == ["longStay", "withChildren"]
 
 
-@pytest.mark.parametrize("ranges", [None, 1, 3, 7])
-def test_counter_regressions_by_brute_force(spark, ranges):
+@pytest.mark.parametrize("width", [ia.TOTALS_PER_RANGE, 1, 3, 7])
+def test_counter_regressions_by_brute_force(spark, width):
     counters = ["withChildren", "erroneousData", "shortStay", "standartStay", "standartExtendedStay", "longStay"]
     expected: dict[int, set[str]] = {}
     rows = [dict(zip(PREFERENCE_DOC_SCHEMA.fieldNames(), d)) for d in DOCS]
@@ -57,7 +57,7 @@ def test_counter_regressions_by_brute_force(spark, ranges):
                 for c in counters:
                     if a[c] > b[c]:
                         expected.setdefault(a["hotelId"], set()).add(c)
-    got = {r.hotelId: r.counter_names for r in ia.counter_regressions(_docs(spark), ranges).collect()}
+    got = {r.hotelId: r.counter_names for r in ia.counter_regressions(_docs(spark), width).collect()}
     assert got == {h: sorted(names) for h, names in expected.items()}
 
 
@@ -88,6 +88,19 @@ def test_counter_regressions_on_a_long_history(spark):
     # made up: the largest snapshot, whose short stays dip below those of most earlier ones
     rows.append(("dip", 9, "1625310294", 0, 0, 10, 900, 0, 0, "standart_stay"))
     docs = spark.createDataFrame(rows, PREFERENCE_DOC_SCHEMA)
-    for ranges in (1, 5, 16):
-        got = {r.hotelId: r.counter_names for r in ia.counter_regressions(docs, ranges).collect()}
+    for width in (1, 50, 10_000):
+        got = {r.hotelId: r.counter_names for r in ia.counter_regressions(docs, width).collect()}
         assert got == {9: ["shortStay"]}
+
+
+def test_cumulative_snapshots_raise_no_alarm_however_many(spark):
+    from pyspark.sql import functions as F
+
+    n = 60_000
+    grown = spark.range(5 * n).select(
+        F.col("id").cast("string").alias("doc_id"), (F.col("id") % 5).alias("hotelId"), F.lit("1625310204").alias("batchTimestamp"),
+        F.lit(0).cast("long").alias("withChildren"), F.lit(0).cast("long").alias("erroneousData"), F.floor(F.col("id") / 5).alias("shortStay"),
+        *[F.lit(0).cast("long").alias(c) for c in ("standartStay", "standartExtendedStay", "longStay")], F.lit("short_stay").alias("mostPopularStay"))
+    assert ia.counter_regressions(grown).collect() == []
+    dip = grown.where("doc_id = '7'").select(*[F.lit(n).cast("long").alias(c) if c == "longStay" else c for c in grown.columns])
+    assert [tuple(r) for r in ia.counter_regressions(grown.union(dip)).collect()] == [(2, ["shortStay"])]
