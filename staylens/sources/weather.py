@@ -51,6 +51,18 @@ def payload_schema(fields: list[str] | None = None) -> T.StructType:
     return T.StructType([f for f in WEATHER_SCHEMA.fields if f.name in fields])
 
 
+def _parsed(text: Column, schema: T.StructType) -> Column:
+    """An array of one struct: the JSON object that is all of ``text``, or NULL.
+
+    The text is read as the only element of an array, so text after the object, a second object or
+    an unfinished one makes it no object at all.  Numbers such as an unquoted ``NaN``, which Spark's
+    reader lets pass, are no JSON either.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    strict = F.when(text.rlike("NaN|INF|Infinity"), F.try_parse_json(text).isNotNull()).otherwise(True)
+    return F.transform(F.array(elements), lambda found: F.when((F.size(found) == 1) & strict, found[0]))
+
+
 def payload_struct(value: Column | str = "value", fields: list[str] | None = None) -> Column:
     """The message value, read as UTF-8 JSON, as a struct of the weather fields (all 11 by default).
 
@@ -58,41 +70,22 @@ def payload_struct(value: Column | str = "value", fields: list[str] | None = Non
     converting the others.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value.cast("string"), payload_schema(fields))
+    return _parsed(value.cast("string"), payload_schema(fields))[0]
 
 
 def is_json_object(value: Column | str = "value") -> Column:
-    """True when the message value is a complete JSON object (NULL payloads are not)."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(value.cast("string")).isNotNull()
-
-
-def spread_messages(messages: DataFrame) -> DataFrame:
-    """Messages spread over the session's cores when they arrive in fewer partitions than that.
-
-    Parsing JSON is the costly step of reading the topic.  A dump in one small file, or a topic
-    with few partitions, would otherwise parse in one or a few tasks; a large read is already
-    split and is returned unchanged, so no shuffle is added at scale.
-    """
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
+    """True when the message value is one complete JSON object (NULL payloads are not)."""
+    return payload_struct(value, ["id"]).isNotNull()
 
 
 def decode_weather(messages: DataFrame, keep: list[str] | None = None,
-                   fields: list[str] | None = None, spread: bool = True) -> DataFrame:
+                   fields: list[str] | None = None) -> DataFrame:
     """One row per message with the decoded weather ``fields`` (default all 11), preceded by the
     ``keep`` columns.
 
     The payload struct is spread into columns by a one-element generator.  Filters on decoded
     fields then stay above the parse instead of being pushed into the scan with a copy of
-    ``from_json`` each, so every payload is parsed exactly once.  With ``spread``, an
-    under-partitioned input is first spread over the cores (see ``spread_messages``).
+    ``from_json`` each, so every payload is parsed exactly once.
     """
     keep = list(keep or [])
-    if spread:
-        messages = spread_messages(messages)
-    return messages.select(*keep, F.inline(F.array(payload_struct("value", fields))))
+    return messages.select(*keep, F.inline(_parsed(F.col("value").cast("string"), payload_schema(fields))))
