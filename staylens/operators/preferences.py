@@ -66,6 +66,13 @@ def _class_count_aggs(class_col: Column, child_col: Column, mode: str,
     return aggs
 
 
+def weighted_counters(mode: str) -> list[Column]:
+    """The six counters that one row of ``weighted_stays`` adds to its hotel."""
+    counted = {"withChildren": F.col("_child") if mode == EXTENDED else F.lit(False)}
+    counted |= {counter: F.col("_class") == label for label, counter in COUNTER_OF_CLASS.items()}
+    return [F.when(counted[c], F.col("weight")).otherwise(0).cast("long").alias(c) for c in COUNTER_COLUMNS]
+
+
 def count_stays(stays: DataFrame, mode: str = EXTENDED, keys: Sequence[str] = ()) -> DataFrame:
     """Counters per hotel from stay rows (hotel_id, duration, srch_children_cnt).
 
@@ -173,15 +180,6 @@ def preferences(bookings: DataFrame, weather: DataFrame | None, mode: str = EXTE
     return finish_preferences(counts, label_rule, stamp, keys)
 
 
-def preferences_from_stays(stays: DataFrame, mode: str = EXTENDED, seed: DataFrame | None = None,
-                           label_rule: str = "argmax", stamp: str | Column = "bucket") -> DataFrame:
-    """Per-hotel preferences from stay rows, for callers that already hold stays."""
-    counts = count_stays(stays, mode)
-    if seed is not None:
-        counts = with_seed(counts, seed)
-    return finish_preferences(counts, label_rule, stamp)
-
-
 def label_table(counts: DataFrame, rule: str) -> DataFrame:
     """hotelId, the four class counters and mostPopularStay under ``rule``."""
     return counts.select("hotelId", "shortStay", "standartStay", "standartExtendedStay", "longStay",
@@ -205,5 +203,5 @@ def check_unique_hotels(seed: DataFrame) -> None:
 __all__ = [
     "DURATION_ONLY", "EXTENDED", "MODES", "PREFERENCE_COLUMNS", "booking_stay_counts", "check_mode",
     "check_unique_hotels", "count_stays", "finish_preferences", "label_disagreement", "label_table",
-    "preferences", "preferences_from_stays", "weighted_stays", "with_seed",
+    "preferences", "weighted_stays", "with_seed",
 ]

@@ -39,8 +39,8 @@ def snapshot_paths(work_dir: str) -> dict[str, str]:
 def store_weather_days(weather: DataFrame, work_dir: str) -> DataFrame:
     """Warm hotel-days of the weather rows, stored once in ``work_dir`` for the stream to join.
 
-    Broadcast when small, otherwise bucketed by (id, wthr_date) so that each micro-batch
-    shuffles only its own bookings (see ``join_snapshot``).
+    Bucketed by (id, wthr_date), so that each micro-batch shuffles only its own bookings (see
+    ``join_snapshot``).
     """
     return join_snapshot(warm_day_weights(weather), snapshot_paths(work_dir)["weather_days"],
                          ["id", "wthr_date"])
@@ -49,7 +49,7 @@ def store_weather_days(weather: DataFrame, work_dir: str) -> DataFrame:
 def store_seed(history_bookings: DataFrame, weather: DataFrame | None, work_dir: str,
                mode: str = prefs.DURATION_ONLY, weights: DataFrame | None = None) -> DataFrame:
     """Unseeded preferences of the history bookings, stored once as the seed snapshot, bucketed
-    (or broadcast when small) by hotelId for the join after the running aggregate.
+    by hotelId for the join after the running aggregate.
 
     Pass the stored ``weights`` to count stays against the same weather snapshot the stream uses.
     """
@@ -70,11 +70,12 @@ def backfill_then_stream(history_bookings: DataFrame, update_stream: DataFrame,
     updates.  Returns the running query; with ``trigger={"availableNow": True}`` it stops once
     the files present are processed, otherwise it runs until stopped.
 
-    By default the stream joins to the weather as stored at the start.  Bookings are mostly made
-    before the weather of their check-in day exists (see ``bookings_before_weather``), so a
-    long-running stream should pass ``refresh_weather=True``: each micro-batch then re-reads
-    ``weather`` (for example a bounded topic read up to its latest offset), at the cost of
-    decoding it again every micro-batch.  The seed always uses the stored snapshot.
+    By default the stream joins to the weather as stored at the start.  With
+    ``refresh_weather=True`` each micro-batch re-reads ``weather`` (for example a bounded topic read
+    up to its latest offset), at the cost of decoding it again, and so also matches bookings that
+    arrive after weather newer than the start.  In neither case does a booking wait: one that is
+    processed before the weather of its check-in day exists never forms a stay (see
+    ``bookings_before_weather``).  The seed always uses the stored snapshot.
 
     ``partitions`` sets the session's shuffle partitions before anything is stored: it becomes
     the number of state partitions (fixed by the checkpoint at the first start, since adaptive

@@ -6,14 +6,14 @@ DataFrame.  Booking years are delivery-folder years, not the year of the booking
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import bucket_timestamp, most_popular, stay_duration, strict_date
 from staylens.operators import preferences as prefs
 from staylens.operators import stays as st
 from staylens.plans.workspace import join_snapshot, new_run_dir
-from staylens.schemas import CLASS_COUNTER_COLUMNS
+from staylens.schemas import CLASS_COUNTER_COLUMNS, COUNTER_COLUMNS
 from staylens.sources import bookings_of_year, tables
 from staylens.sources.weather import DAY_FIELDS
 
@@ -157,22 +157,31 @@ def history_baseline(spark: SparkSession, tables_dir: str, year: int = SEED_YEAR
     return store_history_baseline(spark, tables_dir, new_run_dir(spark, "history_baseline"), year, mode)
 
 
-def _seeded_counts(spark: SparkSession, tables_dir: str, seed_year: int, update_year: int,
-                   seed_mode: str) -> tuple[DataFrame, DataFrame]:
-    """(seed counts, seeded update counts), sharing one weather decode."""
-    weights = st.warm_day_weights(_weather(spark, tables_dir))
-    seed = prefs.booking_stay_counts(_year_bookings(spark, tables_dir, seed_year), None, seed_mode,
-                                     weights=weights)
-    update = prefs.booking_stay_counts(_year_bookings(spark, tables_dir, update_year), None, prefs.EXTENDED,
-                                       weights=weights)
-    return seed, prefs.with_seed(update, seed)
+def _two_years(spark: SparkSession, tables_dir: str, seed_year: int, update_year: int,
+               seed_mode: str = prefs.DURATION_ONLY) -> tuple[DataFrame, Column, Column]:
+    """Per hotel, the counters of both years from one pass: structs ``seed`` and ``total`` (both years
+    together), and whether the hotel has stays in the seed year and in the update year."""
+    prefs.check_mode(seed_mode)
+    bookings = tables.bookings(spark, tables_dir).where(F.col("year").isin(seed_year, update_year))
+    counts = prefs.booking_stay_counts(bookings, _weather(spark, tables_dir), prefs.EXTENDED, keys=["year"])
+    is_seed, is_update = F.col("year") == seed_year, F.col("year") == update_year
+
+    def of_seed(counter: str) -> Column:
+        counted = seed_mode == prefs.EXTENDED or counter != "withChildren"
+        return F.sum(F.when(is_seed, F.col(counter)).otherwise(0)) if counted else F.lit(0).cast("long")
+
+    seed = [of_seed(c).alias(c) for c in COUNTER_COLUMNS]
+    total = [(of_seed(c) + F.sum(F.when(is_update, F.col(c)).otherwise(0))).alias(c) for c in COUNTER_COLUMNS]
+    both = counts.groupBy("hotelId").agg(F.struct(*seed).alias("seed"), F.struct(*total).alias("total"),
+                                         F.max(is_seed).alias("in_seed"), F.max(is_update).alias("in_update"))
+    return both, F.col("in_seed"), F.col("in_update")
 
 
 def seeded_preferences(spark: SparkSession, tables_dir: str, seed_year: int = SEED_YEAR,
                        update_year: int = UPDATE_YEAR, seed_mode: str = prefs.DURATION_ONLY) -> DataFrame:
-    """Extended preferences of ``update_year`` added onto the ``seed_year`` baseline, in one run."""
-    _, seeded = _seeded_counts(spark, tables_dir, seed_year, update_year, seed_mode)
-    return prefs.finish_preferences(seeded)
+    """Extended preferences of ``update_year`` added onto the ``seed_year`` baseline, in one pass."""
+    both, _, in_update = _two_years(spark, tables_dir, seed_year, update_year, seed_mode)
+    return prefs.finish_preferences(both.where(in_update).select("hotelId", "total.*"))
 
 
 def seeded_preferences_extended_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,9 +192,10 @@ def seeded_preferences_extended_history(spark: SparkSession, tables_dir: str) ->
 def popular_class_shift(spark: SparkSession, tables_dir: str, seed_year: int = SEED_YEAR,
                         update_year: int = UPDATE_YEAR) -> DataFrame:
     """Hotels whose most popular class changed from the baseline to the seeded totals."""
-    seed, seeded = _seeded_counts(spark, tables_dir, seed_year, update_year, prefs.DURATION_ONLY)
-    before = seed.select("hotelId", most_popular("argmax").alias("label_2016"))
-    after = seeded.select("hotelId", most_popular("argmax").alias("label_2017"))
+    both, in_seed, in_update = _two_years(spark, tables_dir, seed_year, update_year)
+    both = both.where(in_seed & in_update)
+    before = both.select("hotelId", "seed.*").select("hotelId", most_popular("argmax").alias("label_2016"))
+    after = both.select("hotelId", "total.*").select("hotelId", most_popular("argmax").alias("label_2017"))
     return before.join(after, "hotelId").where(F.col("label_2016") != F.col("label_2017"))
 
 
@@ -206,6 +216,5 @@ def seed_only_hotels(spark: SparkSession, tables_dir: str, seed_year: int = SEED
     Seeded totals are published only for hotels touched by the update year, so these hotels
     never reach the index.
     """
-    seed, _ = _seeded_counts(spark, tables_dir, seed_year, update_year, prefs.DURATION_ONLY)
-    update = _counts(spark, tables_dir, update_year, prefs.DURATION_ONLY).select("hotelId")
-    return seed.join(update, "hotelId", "left_anti").select("hotelId", *CLASS_COUNTER_COLUMNS)
+    both, _, in_update = _two_years(spark, tables_dir, seed_year, update_year)
+    return both.where(~in_update).select("hotelId", *[F.col(f"seed.{c}").alias(c) for c in CLASS_COUNTER_COLUMNS])

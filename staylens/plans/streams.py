@@ -15,6 +15,7 @@ from staylens.operators import preferences as prefs
 from staylens.operators import stays as st
 from staylens.plans.application import backfill_then_stream as run_application
 from staylens.plans.application import store_seed, store_weather_days
+from staylens.paths import fs_path
 from staylens.plans.workspace import join_snapshot, new_run_dir
 from staylens.schemas import STAY_SCHEMA
 from staylens.sinks import (
@@ -42,9 +43,16 @@ def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def booking_stream(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The bookings table of ``tables_dir`` as a file stream of one delivery year's rows."""
-    return stream_bookings(spark, tables_dir, fmt="parquet", year=year,
-                           file_glob=f"{tables.BOOKINGS}.parquet",
+    """The bookings table of ``tables_dir`` as a file stream of one delivery year's rows.
+
+    A table stored as a folder is streamed file by file.  A table in a single file is picked out of
+    its parent folder, as Spark streams only folders.  A missing table is an error.
+    """
+    path = tables.table_path(tables_dir, tables.BOOKINGS)
+    fs, hpath = fs_path(spark, path)
+    single = fs.getFileStatus(hpath).isFile()
+    return stream_bookings(spark, tables_dir if single else path, fmt="parquet", year=year,
+                           file_glob=f"{tables.BOOKINGS}.parquet" if single else None,
                            max_files_per_trigger=max_files_per_trigger)
 
 
@@ -162,8 +170,8 @@ def search_upsert_by_hotel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded updates printed per micro-batch (up to 100 rows, untruncated); returns the rows
-    printed, with their batch_id."""
+    """Seeded updates printed per micro-batch (up to 100 rows of each, untruncated); returns all
+    updates, with their batch_id."""
     run_dir = new_run_dir(spark, "console_sink")
     out = f"{run_dir}/printed"
     run_application(_history(spark, tables_dir), booking_stream(spark, tables_dir),

@@ -1,31 +1,25 @@
 """Where jobs keep snapshots, checkpoints and sink output.
 
 Everything a job writes for itself lives under the session's ``spark.checkpoint.dir``, the
-shared folder a cluster names for reliable state; each run takes a fresh sub-folder.  Only a
-local-mode session without that setting falls back to a new local temporary folder.
+shared folder a cluster names for reliable state; each run takes a fresh sub-folder.  A session
+without that setting uses a folder in its warehouse, which executors share as well.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from staylens.paths import fs_path, path_exists, stored_bytes
+from staylens.paths import fs_path, path_exists
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``; a new temp folder only in local mode without one."""
+    """The session's ``spark.checkpoint.dir``, or else a folder in its warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="staylens-")
-    raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/staylens-runs").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -33,16 +27,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/staylens/{name}-{uuid.uuid4().hex[:16]}"
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
-    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if value.endswith(suffix) and value[: -len(suffix)].strip().lstrip("-").isdigit():
-            return int(value[: -len(suffix)]) * units[suffix]
-    return int(value)
-
-
 _BUCKETED = "buckets_"
 
 
@@ -71,39 +55,29 @@ def _first_complete(spark: SparkSession, path: str, prefix: str) -> str | None:
     return None
 
 
-def join_snapshot(df: DataFrame, path: str, keys: list[str], limit_bytes: int | None = None) -> DataFrame:
-    """Store ``df`` once under ``path`` for joining on ``keys`` and return the side to join with.
+def join_snapshot(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Store ``df`` once under ``path``, keyed for joining on ``keys``, and return the side to join with.
 
-    The rows are stored once as a plain Parquet snapshot (``<path>/rows-...``) and its stored
-    size is checked.  Within ``limit_bytes`` (default: the session's broadcast threshold) the
-    result carries a broadcast hint, so the other side of a join is never shuffled for it.
-    Beyond it, a copy bucketed by ``keys`` into as many buckets as the session has shuffle
-    partitions is written once (``<path>/buckets_<n>-...``) and returned as a catalog table: a
-    join then reads it already partitioned on ``keys`` and shuffles only the other side.
-    Whatever is already complete under ``path`` is reused, so a restarted job joins exactly what
-    it joined before; attempts that failed half-way are skipped.
+    The rows are written bucketed by ``keys`` into as many buckets as the session has shuffle
+    partitions (``<path>/buckets_<n>-...``) and returned as a catalog table with a merge-join hint.
+    A join then reads the snapshot already partitioned on ``keys``, shuffles only the other side and
+    broadcasts nothing, whatever the snapshot's size.  A complete snapshot under ``path`` is reused,
+    so a restarted job joins exactly what it joined before; attempts that failed half-way are skipped.
     """
-    spark = df.sparkSession
-    rows = _first_complete(spark, path, "rows-")
-    if rows is None:
-        rows = f"{path}/{_attempt_name('rows-')}"
-        df.write.mode("errorifexists").parquet(rows)
-    limit = broadcast_limit(spark) if limit_bytes is None else limit_bytes
-    if 0 <= stored_bytes(spark, rows) <= limit:
-        return F.broadcast(spark.read.parquet(rows))
+    spark, name = df.sparkSession, _table_name(path)
     folder = _first_complete(spark, path, _BUCKETED)
     name = _table_name(path)
     if folder is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         folder = f"{path}/{_attempt_name(f'{_BUCKETED}{buckets}-')}"
         staging = f"{name}_{uuid.uuid4().hex[:8]}"
-        (spark.read.parquet(rows).repartition(buckets, *keys).write.format("parquet").mode("errorifexists")
+        (df.repartition(buckets, *keys).write.format("parquet").mode("errorifexists")
          .bucketBy(buckets, *keys).option("path", folder).saveAsTable(staging))
         spark.sql(f"DROP TABLE {staging}")  # external table: the files stay
     buckets = int(folder.rsplit("/", 1)[1][len(_BUCKETED):].split("-", 1)[0])
-    schema = spark.read.parquet(rows).schema
+    schema = spark.read.parquet(folder).schema
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     key_list = ", ".join(f"`{k}`" for k in keys)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
               f"CLUSTERED BY ({key_list}) INTO {buckets} BUCKETS LOCATION '{folder}'")
-    return spark.table(name)
+    return spark.table(name).hint("merge")

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from staylens.functions import COUNTER_OF_CLASS
 from staylens.operators import preferences as prefs
 from staylens.schemas import COUNTER_COLUMNS
 
@@ -59,12 +58,17 @@ _FOLD_OUTPUT = "hotelId long, " + _STATE_SCHEMA
 _SEED_PREFIX = "_seed_"
 
 
-def _fold(mode: str) -> Callable:
+def _sum_per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row of counters for each hotel among a task's stays."""
+    sums = [batch.groupby("hotel_id", as_index=False).sum() for batch in batches]
+    if sums:
+        yield pd.concat(sums).groupby("hotel_id", as_index=False).sum()
+
+
+def _fold() -> Callable:
     """The per-hotel fold; it refers only to pandas and values captured here, so Python workers
     can run it without importing this package."""
     counters = list(COUNTER_COLUMNS)
-    class_index = {label: counters.index(counter) for label, counter in COUNTER_OF_CLASS.items()}
-    children = counters.index("withChildren") if mode == prefs.EXTENDED else None
     seed_cols = [f"{_SEED_PREFIX}{c}" for c in counters]
 
     def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -78,11 +82,7 @@ def _fold(mode: str) -> Callable:
                     first = chunk.iloc[0]
                     totals = [t + (0 if pd.isna(first[c]) else int(first[c])) for t, c in zip(totals, seed_cols)]
                 known = True
-            weight = chunk["weight"].astype("int64")
-            for label, total in weight.groupby(chunk["_class"]).sum().items():
-                totals[class_index[label]] += int(total)
-            if children is not None:
-                totals[children] += int(weight[chunk["_child"].astype(bool)].sum())
+            totals = [t + int(chunk[c].sum()) for t, c in zip(totals, counters)]
         state.update(tuple(totals))
         yield pd.DataFrame([[key[0], *totals]], columns=["hotelId", *counters])
 
@@ -95,14 +95,18 @@ def append_fold_preferences(bookings: DataFrame, weights: DataFrame, mode: str =
     """Per-hotel preferences of a booking stream as an append stream: one cumulative row per
     hotel touched in each micro-batch, never changed once written.
 
-    A hotel's state starts from its ``seed`` row (or zeros) the first time it is seen.
+    A hotel's state starts from its ``seed`` row (or zeros) the first time it is seen.  Each task
+    adds up its stays per hotel first, so the fold gets one small row per hotel and task, however
+    many bookings a hotel has.
     """
     mode = prefs.check_mode(mode)
-    rows = prefs.weighted_stays(bookings, weights=weights)
+    stays = prefs.weighted_stays(bookings, weights=weights)
+    rows = stays.select("hotel_id", *prefs.weighted_counters(mode)).mapInPandas(
+        _sum_per_task, "hotel_id long, " + _STATE_SCHEMA)
     if seed is not None:
         s = seed.select(F.col("hotelId").alias("hotel_id"),
                         *[F.col(c).alias(f"{_SEED_PREFIX}{c}") for c in COUNTER_COLUMNS])
         rows = rows.join(s, "hotel_id", "left")
     folded = rows.groupBy("hotel_id").applyInPandasWithState(
-        _fold(mode), _FOLD_OUTPUT, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _fold(), _FOLD_OUTPUT, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return prefs.finish_preferences(folded, label_rule, stamp)

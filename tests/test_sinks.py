@@ -140,16 +140,3 @@ def test_replay_safe_ids(spark, scratch):
     BulkFileSink(out, replay_safe=True)(_prefs(spark), 7)
     actions = [json.loads(r.value) for r in spark.read.text(out).collect() if r.value.startswith('{"index"')]
     assert sorted(a["index"]["_id"] for a in actions) == sorted(f"{r[0]}-7" for r in ROWS)
-
-
-def test_broadcast_limit_reads_the_session_threshold(spark):
-    from staylens.plans.workspace import broadcast_limit
-
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        for value, expected in [("10485760", 10485760), ("10485760b", 10485760), ("10MB", 10 << 20),
-                                ("64m", 64 << 20), ("1g", 1 << 30), ("-1", -1)]:
-            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", value)
-            assert broadcast_limit(spark) == expected, value
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -185,23 +185,40 @@ def test_snapshot_keeps_its_buckets_across_sessions_settings(spark, scratch):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "5")
-        first = rows_of_spark(join_snapshot(weights, path, ["id", "wthr_date"], limit_bytes=-1))
+        first = rows_of_spark(join_snapshot(weights, path, ["id", "wthr_date"]))
         spark.conf.set("spark.sql.shuffle.partitions", "7")
-        again = join_snapshot(weights, path, ["id", "wthr_date"], limit_bytes=-1)
+        again = join_snapshot(weights, path, ["id", "wthr_date"])
         assert rows_of_spark(again) == first
         kept = sorted(n.split("-")[0] for n in os.listdir(path) if not n.startswith("."))
-        assert kept == ["buckets_5", "rows"]
+        assert kept == ["buckets_5"]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
-def test_small_snapshot_is_broadcast_without_a_bucketed_copy(spark, scratch):
+def test_a_small_snapshot_is_not_broadcast(spark, scratch):
     from staylens.plans.workspace import join_snapshot
 
     side = join_snapshot(spark.range(10), os.path.join(scratch, "small"), ["id"])
-    assert "broadcast" in side._jdf.queryExecution().analyzed().toString().lower()
-    kept = [n.split("-")[0] for n in os.listdir(os.path.join(scratch, "small")) if not n.startswith(".")]
-    assert kept == ["rows"]
+    plan = spark.range(5).join(side, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch, files):
+    for name in ("bookings", "weather_feed"):
+        rows = spark.read.parquet(f"{tables_dir(SF)}/{name}.parquet")
+        rows.repartition(files).write.parquet(f"{scratch}/{name}.parquet")
+    expected = rows_of_spark(batch.extended_preferences(spark, tables_dir(SF)))
+    assert expected and rows_of_spark(streams.stream_running_totals(spark, scratch)) == expected
+    assert rows_of_spark(streams.stream_append_fold(spark, scratch)) == expected
+    one_by_one = streams.booking_stream(spark, scratch, max_files_per_trigger=1)
+    rows = streams._run_append(spark, os.path.join(scratch, "run"), one_by_one)
+    assert rows.count() == tables.bookings(spark, tables_dir(SF)).where("year = 2017").count()
+
+
+def test_a_missing_table_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="does not exist"):
+        streams.booking_stream(spark, scratch)
 
 
 def test_reused_seed_snapshot_with_repeated_hotel_is_rejected(spark, scratch):
@@ -224,7 +241,7 @@ def test_a_half_written_snapshot_attempt_is_skipped(spark, scratch):
 
     path = os.path.join(scratch, "snap")
     # made up: an earlier attempt that stopped before its commit marker
-    half = os.path.join(path, "rows-00000000000000000001-dead")
+    half = os.path.join(path, "buckets_3-00000000000000000001-dead")
     os.makedirs(half)
     side = join_snapshot(spark.range(3), path, ["id"])
     assert sorted(r.id for r in side.collect()) == [0, 1, 2]
