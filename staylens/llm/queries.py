@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.contamination import contaminated_documents
+from staylens.llm.language_model import score_documents
 from staylens.llm.near_duplicates import near_duplicate_classes
 from staylens.llm.personal_data import personal_data_report
 from staylens.llm.quality_rules import score_quality
@@ -58,3 +59,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return contaminated_documents(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability; a tenth of the documents, by id, teaches nothing (held_out)."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = score_documents(_documents(spark, tables_dir).withColumn("training", ~held_out))
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

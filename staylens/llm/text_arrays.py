@@ -24,8 +24,9 @@ _BASE = _U(0x9E3779B97F4A7C15 | 1)
 _INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Each byte, or its small letter.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _powers = [np.ones(1, _U), np.ones(1, _U)]
 
 
@@ -121,7 +122,7 @@ class TextBlock:
         """The hash of each word."""
         starts, ends = self._bounds
         up, down = _powers_of(len(self.data) + 1)
-        sums = _prefix_sums(_LOWER[self.data], up)
+        sums = _prefix_sums(LOWER[self.data], up)
         return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(_U))
 
     def __len__(self) -> int:
