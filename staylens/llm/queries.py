@@ -11,6 +11,7 @@ from staylens.llm.near_duplicates import near_duplicate_classes
 from staylens.llm.personal_data import personal_data_report
 from staylens.llm.quality_rules import score_quality
 from staylens.llm.repeated_bytes import remove_repeated_passages
+from staylens.llm.similar_passages import similar_passages
 from staylens.llm.tokens import encode_documents, model_content
 from staylens.llm.top_k_search import integer_vectors, top_k
 from staylens.sources.tables import table_path
@@ -66,3 +67,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scored = score_documents(_documents(spark, tables_dir).withColumn("training", ~held_out))
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of every document that another document has as well, exactly or nearly."""
+    return similar_passages(_documents(spark, tables_dir))
