@@ -32,6 +32,18 @@ def amended_bookings(bookings: DataFrame) -> DataFrame:
             .where(F.col("versions") >= 2))
 
 
+def latest_versions(bookings: DataFrame) -> DataFrame:
+    """One row per booking id, its latest version: the columns that form stays, and the delivery year.
+
+    The greatest booking time wins, then the earliest delivery year, then the greatest hotel, dates and
+    number of children; a NULL is lower than any value.
+    """
+    version = F.max(F.struct("date_time", (-F.col(YEAR_COLUMN)).alias("_year"), "hotel_id", "srch_ci", "srch_co",
+                             "srch_children_cnt")).alias("_v")
+    return (bookings.groupBy("id").agg(version)
+            .select("id", "_v.hotel_id", "_v.srch_ci", "_v.srch_co", "_v.srch_children_cnt", (-F.col("_v._year")).alias(YEAR_COLUMN)))
+
+
 def late_booking_rows(bookings: DataFrame) -> DataFrame:
     """Rows whose delivery year differs from the year written at the start of date_time."""
     booked = F.substring("date_time", 1, 4).try_cast("int")

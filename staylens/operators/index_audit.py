@@ -104,3 +104,17 @@ def current_totals(docs: DataFrame) -> DataFrame:
     """Per hotel, each counter's largest value over its snapshots and the documented label."""
     totals = docs.groupBy("hotelId").agg(*[F.max(c).alias(c) for c in COUNTER_COLUMNS])
     return totals.select("hotelId", *COUNTER_COLUMNS, most_popular("argmax").alias("mostPopularStay"))
+
+
+def differing_counters(published: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """(hotelId, counter, published, recomputed) where the two sides' counters differ.
+
+    Both have hotelId once and the six counters.  A hotel on one side only gives all six rows, NULL on
+    the other side.
+    """
+    sides = [side.select("hotelId", F.struct(*COUNTER_COLUMNS).alias(name))
+             for side, name in ((published, "published"), (recomputed, "recomputed"))]
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("counter"), F.col(f"published.{c}").alias("published"),
+                                         F.col(f"recomputed.{c}").alias("recomputed")) for c in COUNTER_COLUMNS]))
+    return (sides[0].join(sides[1], "hotelId", "full").select("hotelId", pairs.alias("c")).select("hotelId", "c.*")
+            .where(~F.col("published").eqNullSafe(F.col("recomputed"))))

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from staylens.functions import bucket_timestamp, most_popular, stay_duration, strict_date
 from staylens.operators import preferences as prefs
 from staylens.operators import stays as st
+from staylens.operators.booking_checks import latest_versions
+from staylens.operators.index_audit import current_totals, differing_counters
+from staylens.operators.weather_checks import weather_latest_per_day
 from staylens.plans.workspace import join_snapshot, new_run_dir
 from staylens.schemas import CLASS_COUNTER_COLUMNS, COUNTER_COLUMNS
 from staylens.sources import bookings_of_year, tables
-from staylens.sources.weather import DAY_FIELDS
+from staylens.sources.weather import DAY_FIELDS, MESSAGE_POSITION
 
 UPDATE_YEAR, SEED_YEAR = 2017, 2016
 
@@ -157,13 +160,13 @@ def history_baseline(spark: SparkSession, tables_dir: str, year: int = SEED_YEAR
     return store_history_baseline(spark, tables_dir, new_run_dir(spark, "history_baseline"), year, mode)
 
 
-def _two_years(spark: SparkSession, tables_dir: str, seed_year: int, update_year: int,
+def _two_years(bookings: DataFrame, weather: DataFrame, seed_year: int, update_year: int,
                seed_mode: str = prefs.DURATION_ONLY) -> tuple[DataFrame, Column, Column]:
     """Per hotel, the counters of both years from one pass: structs ``seed`` and ``total`` (both years
     together), and whether the hotel has stays in the seed year and in the update year."""
     prefs.check_mode(seed_mode)
-    bookings = tables.bookings(spark, tables_dir).where(F.col("year").isin(seed_year, update_year))
-    counts = prefs.booking_stay_counts(bookings, _weather(spark, tables_dir), prefs.EXTENDED, keys=["year"])
+    bookings = bookings.where(F.col("year").isin(seed_year, update_year))
+    counts = prefs.booking_stay_counts(bookings, weather, prefs.EXTENDED, keys=["year"])
     is_seed, is_update = F.col("year") == seed_year, F.col("year") == update_year
 
     def of_seed(counter: str) -> Column:
@@ -180,7 +183,7 @@ def _two_years(spark: SparkSession, tables_dir: str, seed_year: int, update_year
 def seeded_preferences(spark: SparkSession, tables_dir: str, seed_year: int = SEED_YEAR,
                        update_year: int = UPDATE_YEAR, seed_mode: str = prefs.DURATION_ONLY) -> DataFrame:
     """Extended preferences of ``update_year`` added onto the ``seed_year`` baseline, in one pass."""
-    both, _, in_update = _two_years(spark, tables_dir, seed_year, update_year, seed_mode)
+    both, _, in_update = _two_years(tables.bookings(spark, tables_dir), _weather(spark, tables_dir), seed_year, update_year, seed_mode)
     return prefs.finish_preferences(both.where(in_update).select("hotelId", "total.*"))
 
 
@@ -192,7 +195,7 @@ def seeded_preferences_extended_history(spark: SparkSession, tables_dir: str) ->
 def popular_class_shift(spark: SparkSession, tables_dir: str, seed_year: int = SEED_YEAR,
                         update_year: int = UPDATE_YEAR) -> DataFrame:
     """Hotels whose most popular class changed from the baseline to the seeded totals."""
-    both, in_seed, in_update = _two_years(spark, tables_dir, seed_year, update_year)
+    both, in_seed, in_update = _two_years(tables.bookings(spark, tables_dir), _weather(spark, tables_dir), seed_year, update_year)
     both = both.where(in_seed & in_update)
     before = both.select("hotelId", "seed.*").select("hotelId", most_popular("argmax").alias("label_2016"))
     after = both.select("hotelId", "total.*").select("hotelId", most_popular("argmax").alias("label_2017"))
@@ -216,5 +219,21 @@ def seed_only_hotels(spark: SparkSession, tables_dir: str, seed_year: int = SEED
     Seeded totals are published only for hotels touched by the update year, so these hotels
     never reach the index.
     """
-    both, _, in_update = _two_years(spark, tables_dir, seed_year, update_year)
+    both, _, in_update = _two_years(tables.bookings(spark, tables_dir), _weather(spark, tables_dir), seed_year, update_year)
     return both.where(~in_update).select("hotelId", *[F.col(f"seed.{c}").alias(c) for c in CLASS_COUNTER_COLUMNS])
+
+
+def restated_preferences(spark: SparkSession, tables_dir: str, seed_year: int = SEED_YEAR,
+                         update_year: int = UPDATE_YEAR) -> DataFrame:
+    """Seeded preferences in which every booking id counts once, by its latest version, and every
+    hotel-day has only its latest weather message.  A booking belongs to the year of its kept version."""
+    messages = tables.weather(spark, tables_dir, MESSAGE_POSITION, DAY_FIELDS)
+    both, _, in_update = _two_years(latest_versions(tables.bookings(spark, tables_dir)),
+                                    weather_latest_per_day(messages), seed_year, update_year)
+    return prefs.finish_preferences(both.where(in_update).select("hotelId", "total.*"))
+
+
+def index_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published hotel counters that differ from the totals recomputed from bookings and weather."""
+    published = current_totals(tables.preference_docs(spark, tables_dir))
+    return differing_counters(published, seeded_preferences(spark, tables_dir))

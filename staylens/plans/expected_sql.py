@@ -323,6 +323,14 @@ SELECT hotelId, {_COUNTERS}, {_argmax()} AS mostPopularStay FROM (
          max(standartExtendedStay) AS standartExtendedStay, max(longStay) AS longStay
   FROM preference_docs GROUP BY hotelId)"""
 
+INDEX_RECONCILIATION = f"""
+WITH published AS ({CURRENT_TOTALS_FROM_INDEX}), recomputed AS ({SEEDED_PREFERENCES})
+""" + " UNION ALL ".join(f"""
+SELECT hotelId, '{c}' AS counter, p.{c} AS published, r.{c} AS recomputed
+FROM published p FULL JOIN recomputed r USING (hotelId)
+WHERE p.{c} IS DISTINCT FROM r.{c}""" for c in (
+    "withChildren", "erroneousData", "shortStay", "standartStay", "standartExtendedStay", "longStay"))
+
 # ---- streams: their final state, the latest row of each hotel ----
 
 STREAM_LEGACY_LABEL = _with(_WEATHER_CTES, _stays(2017), _counts("c", "stays_2017", True)) + f"""

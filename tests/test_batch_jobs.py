@@ -46,6 +46,7 @@ def test_job_matches_sql(spark, name, folder):
 
 
 AUDITS = {
+    "index_reconciliation": (batch.index_reconciliation, E.INDEX_RECONCILIATION),
     "weather_topic_scan": (audits.weather_topic_scan, E.WEATHER_TOPIC_SCAN),
     "avro_year_scan": (audits.avro_year_scan, E.AVRO_YEAR_SCAN),
     "duplicate_booking_rows": (audits.duplicate_booking_rows, E.DUPLICATE_BOOKING_ROWS),
@@ -112,3 +113,19 @@ def test_seed_only_hotels_on_built_tables(spark, scratch):
     spark.createDataFrame(rows, BOOKING_TABLE_SCHEMA).write.parquet(os.path.join(scratch, "bookings.parquet"))
     got = [tuple(r) for r in batch.seed_only_hotels(spark, scratch).collect()]
     assert got == [(3, 0, 0, 0, 1, 0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restated_preferences_equal_seeded_ones_over_cleaned_tables(spark, folder):
+    import duckdb
+
+    con, given = duckdb.connect(), tables_dir(folder)
+    con.sql(f"""CREATE VIEW bookings AS SELECT * FROM '{given}/bookings.parquet' QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY date_time DESC, year, hotel_id DESC NULLS LAST, srch_ci DESC NULLS LAST,
+        srch_co DESC NULLS LAST, srch_children_cnt DESC NULLS LAST) = 1""")
+    con.sql(f"CREATE VIEW every_message AS SELECT * FROM '{given}/weather_feed.parquet'")
+    fields = 'json_extract_string(try(decode(value)), \'$.id\'), json_extract_string(try(decode(value)), \'$.wthr_date\')'
+    con.sql(f"""CREATE VIEW weather_feed AS SELECT * FROM every_message WHERE json_valid(try(decode(value)))
+        AND json_type(try(decode(value)), '$.id') IN ('UBIGINT', 'BIGINT')
+        QUALIFY row_number() OVER (PARTITION BY {fields} ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1""")
+    assert_same_rows(rows_of_spark(batch.restated_preferences(spark, given)), rows_of_sql(con, E.SEEDED_PREFERENCES))
