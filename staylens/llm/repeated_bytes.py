@@ -28,7 +28,7 @@ PASSAGE = 200
 DIGIT = 64
 
 _U = np.uint64
-_RUN = "run long, cover long, document long, start int, stop int"
+_RUN = "run long, cover long, sure boolean, document long, start int, stop int"
 
 
 def _passage_starts(block: TextBlock) -> np.ndarray:
@@ -40,7 +40,11 @@ def _passage_starts(block: TextBlock) -> np.ndarray:
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(run, cover, document, start, stop) for each run of passages with the same least run of bytes."""
+    """(run, cover, sure, document, start, stop) for each run of passages with the same least run of bytes.
+
+    Rows that are equal within a block are ``sure`` to be repeated.  Only the first of them has to meet
+    other rows; the rest get a ``run`` of their own, so that text which repeats itself fills no task.
+    """
     for rows, (block,) in batch_blocks(batches):
         starts = _passage_starts(block)
         if not len(starts):
@@ -54,12 +58,18 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.append(first[1:], len(place)) - 1
         begin, end = starts[first], starts[last] + PASSAGE
         cover = mix(hashes.between(begin, end) + (place[first] - begin).astype(_U))
+        run = digits[place[first]]
+        _, one, same, times = np.unique(cover, return_index=True, return_inverse=True, return_counts=True)
+        sure = times[same] > 1
+        spare = np.flatnonzero(one[same] != np.arange(len(cover)))
         owner = np.searchsorted(block.offsets, begin, "right") - 1
         shift = block.offsets[owner]
+        document = rows.column(0).take(pa.array(owner))
+        run[spare] = mix(document.to_numpy()[spare].view(_U) + begin[spare].astype(_U))
         yield pa.RecordBatch.from_arrays([
-            pa.array(digits[place[first]].view(np.int64)), pa.array(cover.view(np.int64)), rows.column(0).take(pa.array(owner)),
+            pa.array(run.view(np.int64)), pa.array(cover.view(np.int64)), pa.array(sure), document,
             pa.array((begin - shift).astype(np.int32)), pa.array((end - shift).astype(np.int32))],
-            ["run", "cover", "document", "start", "stop"])
+            ["run", "cover", "sure", "document", "start", "stop"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +153,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     together, ordered = Window.partitionBy("run"), Window.partitionBy("run").orderBy("cover")
     runs = runs.select("*", F.lag("cover").over(ordered).alias("before"), F.lead("cover").over(ordered).alias("after"),
                        F.min("cover").over(together).alias("low"), F.max("cover").over(together).alias("high"))
-    again = F.coalesce(F.col("cover") == F.col("before"), F.lit(False)) | F.coalesce(F.col("cover") == F.col("after"), F.lit(False))
+    again = F.col("sure") | F.coalesce(F.col("cover") == F.col("before"), F.lit(False)) | F.coalesce(F.col("cover") == F.col("after"), F.lit(False))
     edge = (F.col("low") < F.col("high")) & F.coalesce(F.col("cover") != F.col("before"), F.lit(True))
     runs = runs.select("run", "document", "start", "stop", again.alias("again"), edge.alias("edge")).where("again OR edge")
 
