@@ -114,8 +114,9 @@ def _repeated(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if len(first):
         last, owner = np.append(first[1:], len(starts)) - 1, owner[first]
         shift = table["start"].to_numpy()[owner] - block.offsets[owner]
-        yield pa.RecordBatch.from_arrays([table["document"].chunk(0).take(pa.array(owner)), pa.array((starts[first] + shift).astype(np.int32)),
-                                          pa.array((starts[last] + PASSAGE + shift).astype(np.int32))], ["document", "start", "stop"])
+        yield pa.RecordBatch.from_arrays([
+            table["document"].chunk(0).take(pa.array(owner)), pa.array((starts[first] + shift).astype(np.int32)),
+            pa.array((starts[last] + PASSAGE + shift).astype(np.int32))], ["document", "start", "stop"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +154,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     together, ordered = Window.partitionBy("run"), Window.partitionBy("run").orderBy("cover")
     runs = runs.select("*", F.lag("cover").over(ordered).alias("before"), F.lead("cover").over(ordered).alias("after"),
                        F.min("cover").over(together).alias("low"), F.max("cover").over(together).alias("high"))
-    again = F.col("sure") | F.coalesce(F.col("cover") == F.col("before"), F.lit(False)) | F.coalesce(F.col("cover") == F.col("after"), F.lit(False))
+    again = F.col("sure") | F.col("cover").eqNullSafe(F.col("before")) | F.col("cover").eqNullSafe(F.col("after"))
     edge = (F.col("low") < F.col("high")) & F.coalesce(F.col("cover") != F.col("before"), F.lit(True))
     runs = runs.select("run", "document", "start", "stop", again.alias("again"), edge.alias("edge")).where("again OR edge")
 
