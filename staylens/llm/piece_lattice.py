@@ -21,7 +21,7 @@ import numpy as np
 import sentencepiece
 
 #: Encoded words and tested neighbours kept at most by one process.
-KEPT = 400_000
+KEPT = 200_000
 _MARK = "▁"  # how the model writes a space
 
 _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
