@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from staylens.llm.contamination import contaminated_documents
 from staylens.llm.language_model import score_documents
+from staylens.llm.lexical_search import best_documents
 from staylens.llm.near_duplicates import near_duplicate_classes
 from staylens.llm.personal_data import personal_data_report
 from staylens.llm.quality_rules import score_quality
 from staylens.llm.repeated_bytes import remove_repeated_passages
 from staylens.llm.similar_passages import similar_passages
+from staylens.llm.source_mixing import mix_documents
+from staylens.llm.token_alignment import align_tokens, model_files
 from staylens.llm.tokens import encode_documents, model_content
 from staylens.llm.top_k_search import integer_vectors, top_k
 from staylens.sources.tables import table_path
@@ -72,3 +75,20 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of every document that another document has as well, exactly or nearly."""
     return similar_passages(_documents(spark, tables_dir))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with the groups as a digest."""
+    aligned = align_tokens(_documents(spark, tables_dir), *model_files(), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return best_documents(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")), 20)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 1, 2 and 3 in turn."""
+    documents = spark.read.parquet(table_path(tables_dir, "documents"))
+    return mix_documents(documents, (1.0, 2.0, 3.0)).select("doc_id", "size", "source_size", "target", "taken")

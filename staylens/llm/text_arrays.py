@@ -92,10 +92,12 @@ class TextBlock:
 
     data: np.ndarray
     offsets: np.ndarray
+    #: For each byte, whether it separates words.
+    separators = _IS_SPACE
 
     @cached_property
     def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
-        space = _IS_SPACE[self.data]
+        space = self.separators[self.data]
         begins, ends = np.ones(len(space), bool), np.ones(len(space), bool)
         begins[1:], ends[:-1] = space[:-1], space[1:]
         filled = self.offsets[1:] > self.offsets[:-1]
