@@ -23,6 +23,8 @@ from staylens.llm.graphs import checkpointed
 
 #: At most about so many labelled documents are used to fit; a larger set is sampled by id.
 FIT_DOCUMENTS = 50_000
+#: Fitting passes over these few rows more than a hundred times, so they lie in few partitions.
+FIT_PARTITIONS = 8
 TREES, DEPTH = 12, 4
 PENALTY = 0.001
 
@@ -110,7 +112,8 @@ def fit_rules(labelled: DataFrame, label: str = "label", seed: int = 7) -> RuleE
     if len(counts) < 2:
         return RuleEnsemble({0: -5.0, 1: 5.0}.get(next(iter(counts), None), 0.0), ())
     vectors = checkpointed(VectorAssembler(inputCols=list(STATISTICS), outputCol="features")
-                           .transform(labelled).select(F.col(label).cast("double").alias("label"), *STATISTICS, "features"))
+                           .transform(labelled).select(F.col(label).cast("double").alias("label"), *STATISTICS, "features")
+                           .repartition(FIT_PARTITIONS))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, maxBins=64, minInstancesPerNode=5, seed=seed,
                                     featureSubsetStrategy="0.6").fit(vectors)
     rules = sorted({rule for tree in forest.trees for rule in _paths(tree._call_java("rootNode"), {})},
