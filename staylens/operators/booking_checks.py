@@ -7,6 +7,8 @@ in every task before it meets the others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,16 +34,16 @@ def amended_bookings(bookings: DataFrame) -> DataFrame:
             .where(F.col("versions") >= 2))
 
 
-def latest_versions(bookings: DataFrame) -> DataFrame:
-    """One row per booking id, its latest version: the columns that form stays, and the delivery year.
+def latest_versions(bookings: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """One row per booking id, its latest version: the columns that form stays, ``further`` ones, and the delivery year.
 
     The greatest booking time wins, then the earliest delivery year, then the greatest hotel, dates and
-    number of children; a NULL is lower than any value.
+    number of children, then the ``further`` columns; a NULL is lower than any value.
     """
     version = F.max(F.struct("date_time", (-F.col(YEAR_COLUMN)).alias("_year"), "hotel_id", "srch_ci", "srch_co",
-                             "srch_children_cnt")).alias("_v")
+                             "srch_children_cnt", *further)).alias("_v")
     return (bookings.groupBy("id").agg(version)
-            .select("id", "_v.hotel_id", "_v.srch_ci", "_v.srch_co", "_v.srch_children_cnt", (-F.col("_v._year")).alias(YEAR_COLUMN)))
+            .select("id", "_v.hotel_id", "_v.srch_ci", "_v.srch_co", "_v.srch_children_cnt", *(f"_v.{c}" for c in further), (-F.col("_v._year")).alias(YEAR_COLUMN)))
 
 
 def late_booking_rows(bookings: DataFrame) -> DataFrame:

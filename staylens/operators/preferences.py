@@ -83,7 +83,7 @@ def count_stays(stays: DataFrame, mode: str = EXTENDED, keys: Sequence[str] = ()
             .agg(*_class_count_aggs(stay_class("duration"), has_children("srch_children_cnt"), mode)))
 
 
-def _keyed_bookings(bookings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keyed_bookings(bookings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Bookings that can meet weather, with their class label and children flag."""
     with_length = (bookings.where(F.col("hotel_id").isNotNull() & F.col("srch_ci").isNotNull())
                    .select(*keys, "hotel_id", "srch_ci", "srch_children_cnt",
@@ -108,11 +108,31 @@ def weighted_stays(bookings: DataFrame, weather: DataFrame | None = None, keys:
     Output: ``keys``, hotel_id, _class (length class), _child (children flag) and weight.
     Batch or streaming ``bookings``; ``weather`` (or precomputed ``weights``) is static.
     """
-    b = _keyed_bookings(bookings, keys)
+    b = keyed_bookings(bookings, keys)
     w = _weights(weather, weights, above)
     return b.join(w, _on_day()).select(*keys, "hotel_id", "_class", "_child", "weight")
 
 
+def daily_counts(bookings: DataFrame, mode: str = EXTENDED, keys: Sequence[str] = ()) -> DataFrame:
+    """The six counters of each hotel and check-in day, as if each booking formed one stay."""
+    return keyed_bookings(bookings, keys).groupBy(*keys, "hotel_id", "srch_ci").agg(
+        *_class_count_aggs(F.col("_class"), F.col("_child"), check_mode(mode)))
+
+
+def stays_by_temperature(bookings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Counters and most popular class of the stays at each whole degree Celsius, cold days included.
+
+    Weather is reduced to one row per hotel, day and degree, and bookings to one per hotel and day, before they meet.
+    """
+    degrees = F.floor("avg_tmpr_c")
+    known = F.col("avg_tmpr_c").isNotNull() & ~F.isnan("avg_tmpr_c") & degrees.between(-(1 << 31), (1 << 31) - 1)
+    days = (weather.where(known & F.col("id").isNotNull() & F.col("wthr_date").isNotNull() & (F.abs("avg_tmpr_c") < 1e10))
+            .groupBy("id", "wthr_date", degrees.cast("int").alias("degrees")).agg(F.count(F.lit(1)).alias("weight")))
+    met = daily_counts(bookings).join(days, (F.col("hotel_id") == F.col("id")) & (F.col("srch_ci") == F.col("wthr_date")))
+    counts = met.groupBy("degrees").agg(*(F.sum(F.col(c) * F.col("weight")).alias(c) for c in COUNTER_COLUMNS))
+    return counts.select("degrees", *COUNTER_COLUMNS, most_popular("argmax").alias("mostPopularStay"))
+
+
 def booking_stay_counts(bookings: DataFrame, weather: DataFrame | None, mode: str = EXTENDED,
                         keys: Sequence[str] = (), above: float = WARM_ABOVE_C,
                         weights: DataFrame | None = None, pre_aggregate: bool = True) -> DataFrame:
@@ -131,9 +151,7 @@ def booking_stay_counts(bookings: DataFrame, weather: DataFrame | None, mode: st
         rows = weighted_stays(bookings, weather, keys, above, weights)
         aggs = _class_count_aggs(F.col("_class"), F.col("_child"), mode, weight=F.col("weight"))
         return rows.groupBy(*keys, F.col("hotel_id").alias("hotelId")).agg(*aggs)
-    daily = _keyed_bookings(bookings, keys).groupBy(*keys, "hotel_id", "srch_ci").agg(
-        *_class_count_aggs(F.col("_class"), F.col("_child"), mode))
-    return (daily.join(_weights(weather, weights, above), _on_day())
+    return (daily_counts(bookings, mode, keys).join(_weights(weather, weights, above), _on_day())
             .groupBy(*keys, F.col("hotel_id").alias("hotelId"))
             .agg(*[F.sum(F.col(c) * F.col("weight")).alias(c) for c in COUNTER_COLUMNS]))
 
@@ -202,6 +220,7 @@ def check_unique_hotels(seed: DataFrame) -> None:
 
 __all__ = [
     "DURATION_ONLY", "EXTENDED", "MODES", "PREFERENCE_COLUMNS", "booking_stay_counts", "check_mode",
-    "check_unique_hotels", "count_stays", "finish_preferences", "label_disagreement", "label_table",
+    "check_unique_hotels", "count_stays", "finish_preferences", "keyed_bookings",
+    "label_disagreement", "label_table",
     "preferences", "weighted_stays", "with_seed",
 ]

@@ -66,6 +66,18 @@ def stay_info(bookings: DataFrame, weather: DataFrame, above: float = WARM_ABOVE
     )
 
 
+def stays_known_at_delivery(bookings: DataFrame, weather: DataFrame, above: float = WARM_ABOVE_C) -> DataFrame:
+    """Stays as in ``stay_info``, but with only the weather produced by the time a booking was delivered.
+
+    ``bookings`` has delivered_at and ``weather`` the message timestamp.  Later weather never counts for a
+    row, so the stays don't depend on when, or together with what, a live stream processes it.
+    """
+    b = bookings.select("hotel_id", "srch_ci", "srch_co", "srch_children_cnt", "delivered_at")
+    w = _weather_keyed(weather.where(F.col("avg_tmpr_c") > F.lit(above)), F.col("timestamp").alias("_w_produced"))
+    return b.join(w, _day_key(b, w) & (F.col("_w_produced") <= F.col("delivered_at"))).select(
+        "hotel_id", stay_duration("srch_ci", "srch_co").alias("duration"), "srch_children_cnt")
+
+
 def classify_stays(stays: DataFrame) -> DataFrame:
     """Each stay with its length class: hotel_id, duration, class."""
     return stays.select("hotel_id", "duration", stay_class("duration").alias("class"))

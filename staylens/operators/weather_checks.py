@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions import strict_date, utc_date
-from staylens.sources.weather import is_json_object
+from staylens.sources.weather import DAY_FIELDS, decode_payload
 
 def _latest_first():
     """Order of messages: greatest timestamp, then partition, then offset."""
@@ -50,18 +50,18 @@ def hotel_directory(weather: DataFrame) -> DataFrame:
             .select("id", *[F.col(f"_h.{f}").alias(f) for f in HOTEL_FIELDS], "messages"))
 
 
-def weather_decode_failures(weather: DataFrame) -> DataFrame:
+def weather_decode_failures(messages: DataFrame) -> DataFrame:
     """Messages that can never form a stay, with the first field that failed.
 
-    ``weather`` must keep the columns partition, offset and value.  reason is 'payload' (NULL or
-    not a JSON object), else 'id', else 'date', else 'temperature'; NaN is a temperature.
+    reason is 'payload' (NULL or not a JSON object), else 'id', else 'date', else 'temperature'; NaN is a
+    temperature.
     """
-    reason = (F.when(~is_json_object("value"), F.lit("payload"))
-              .when(F.col("id").isNull(), F.lit("id"))
-              .when(F.col("wthr_date").isNull(), F.lit("date"))
-              .when(F.col("avg_tmpr_c").isNull(), F.lit("temperature")))
-    return (weather.select("partition", "offset", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    decoded = decode_payload(messages, ["partition", "offset"], DAY_FIELDS)
+    reason = (F.when(F.col("payload").isNull(), F.lit("payload"))
+              .when(F.col("payload.id").isNull(), F.lit("id"))
+              .when(F.col("payload.wthr_date").isNull(), F.lit("date"))
+              .when(F.col("payload.avg_tmpr_c").isNull(), F.lit("temperature")))
+    return decoded.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def late_weather_messages(weather: DataFrame, days: int = 2) -> DataFrame:

@@ -16,9 +16,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists."""
     fs, hpath = fs_path(spark, path)
     return bool(fs.exists(hpath))
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``."""
-    fs, hpath = fs_path(spark, path)
-    return int(fs.getContentSummary(hpath).getLength())

@@ -67,8 +67,7 @@ def hotel_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather messages whose hotel id, date or temperature failed to decode."""
-    return wc.weather_decode_failures(
-        tables.weather(spark, tables_dir, ["partition", "offset", "value"], DAY_FIELDS))
+    return wc.weather_decode_failures(tables.weather_messages(spark, tables_dir))
 
 
 def late_weather_messages(spark: SparkSession, tables_dir: str, days: int = 2) -> DataFrame:

@@ -6,15 +6,19 @@ DataFrame.  Booking years are delivery-folder years, not the year of the booking
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import bucket_timestamp, most_popular, stay_duration, strict_date
+from staylens.operators import hotels, occupancy
 from staylens.operators import preferences as prefs
 from staylens.operators import stays as st
 from staylens.operators.booking_checks import latest_versions
 from staylens.operators.index_audit import current_totals, differing_counters
-from staylens.operators.weather_checks import weather_latest_per_day
+from staylens.operators.weather_checks import HOTEL_FIELDS, weather_latest_per_day
 from staylens.plans.workspace import join_snapshot, new_run_dir
 from staylens.schemas import CLASS_COUNTER_COLUMNS, COUNTER_COLUMNS
 from staylens.sources import bookings_of_year, tables
@@ -197,9 +201,8 @@ def popular_class_shift(spark: SparkSession, tables_dir: str, seed_year: int = S
     """Hotels whose most popular class changed from the baseline to the seeded totals."""
     both, in_seed, in_update = _two_years(tables.bookings(spark, tables_dir), _weather(spark, tables_dir), seed_year, update_year)
     both = both.where(in_seed & in_update)
-    before = both.select("hotelId", "seed.*").select("hotelId", most_popular("argmax").alias("label_2016"))
-    after = both.select("hotelId", "total.*").select("hotelId", most_popular("argmax").alias("label_2017"))
-    return before.join(after, "hotelId").where(F.col("label_2016") != F.col("label_2017"))
+    label = lambda totals: most_popular("argmax", *(f"{totals}.{c}" for c in CLASS_COUNTER_COLUMNS[1:]))
+    return both.select("hotelId", label("seed").alias("label_2016"), label("total").alias("label_2017")).where("label_2016 != label_2017")
 
 
 def monthly_preferences(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR) -> DataFrame:
@@ -237,3 +240,45 @@ def index_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published hotel counters that differ from the totals recomputed from bookings and weather."""
     published = current_totals(tables.preference_docs(spark, tables_dir))
     return differing_counters(published, seeded_preferences(spark, tables_dir))
+
+
+def stays_by_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How stay length and travel with children change with the temperature of the check-in day."""
+    return prefs.stays_by_temperature(tables.bookings(spark, tables_dir), _weather(spark, tables_dir))
+
+
+def peak_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each hotel, the most rooms booked for one night and the first such night."""
+    return occupancy.peak_occupancy(tables.bookings(spark, tables_dir))
+
+
+def guests_per_hotel(spark: SparkSession, tables_dir: str,
+                     spans: tuple[tuple[int, int], ...] = ((2016, 2016), (2017, 2017), (2016, 2017))) -> DataFrame:
+    """Estimated different guests of each hotel in spans of delivery years, from stored yearly summaries."""
+    stored = _stored(spark, "guests_per_hotel")
+    return occupancy.guests_per_hotel(stored(occupancy.guest_summaries(tables.bookings(spark, tables_dir))), spans)
+
+
+def hotel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of each hotel's name, address and place, from when until when."""
+    return hotels.hotel_history(tables.weather(spark, tables_dir, MESSAGE_POSITION, ["id", *HOTEL_FIELDS]))
+
+
+def nearest_hotel_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For booked check-in days without a temperature, that of the nearest hotel which has one."""
+    stored = _stored(spark, "nearest_hotel_weather")
+    fields = ["id", "wthr_date", "avg_tmpr_c", *HOTEL_FIELDS]
+    weather = stored(tables.weather(spark, tables_dir, MESSAGE_POSITION, fields))
+    return hotels.nearest_hotel_weather(tables.bookings(spark, tables_dir), weather, stored)
+
+
+def _stored(spark: SparkSession, name: str) -> Callable[[DataFrame], DataFrame]:
+    """Writes tables into a new folder of this run, and reads each back."""
+    folder, numbers = new_run_dir(spark, name), count()
+
+    def store(table: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(numbers)}"
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    return store

@@ -367,3 +367,66 @@ GROUP BY b.hotel_id"""
 SEED_ONLY_HOTELS = _with(_WEATHER_CTES, _stays(2016), _stays(2017), _counts("seed", "stays_2016", False)) + """
 SELECT hotelId, erroneousData, shortStay, standartStay, standartExtendedStay, longStay FROM seed
 WHERE hotelId NOT IN (SELECT hotel_id FROM stays_2017)"""
+
+_ALL_STAYS_BY_DEGREE = f"""by_degree AS (
+  SELECT CAST(floor(w.avg_tmpr_c) AS INTEGER) AS hotel_id, {_DURATION} AS duration, b.srch_children_cnt
+  FROM bookings b JOIN weather w ON b.hotel_id = w.id AND b.srch_ci = w.wthr_date
+  WHERE NOT isnan(w.avg_tmpr_c) AND floor(w.avg_tmpr_c) BETWEEN -2147483648 AND 2147483647
+)"""
+
+# Counted like hotels, with the degree in the place of the hotel.
+STAYS_BY_TEMPERATURE = f"""SELECT CAST(hotelId AS INTEGER) AS degrees, * EXCLUDE (hotelId, batchTimestamp)
+FROM ({_with(_WEATHER_CTES, _ALL_STAYS_BY_DEGREE, _counts("c", "by_degree", True)) + _finish("c")})"""
+
+_LATEST_BOOKINGS = """latest AS (
+  SELECT * FROM bookings QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY date_time DESC, year, hotel_id DESC NULLS LAST, srch_ci DESC NULLS LAST,
+    srch_co DESC NULLS LAST, srch_children_cnt DESC NULLS LAST, srch_rm_cnt DESC NULLS LAST) = 1
+)"""
+
+PEAK_OCCUPANCY = _with(_LATEST_BOOKINGS, f"""nights AS (
+  SELECT hotel_id, greatest(coalesce(srch_rm_cnt, 1), 1) AS rooms,
+         unnest(generate_series({_date('srch_ci')}, {_date('srch_co')} - 1, INTERVAL 1 DAY)) AS night
+  FROM latest b WHERE hotel_id IS NOT NULL AND {_DURATION} BETWEEN 1 AND 30
+)""") + """
+SELECT hotel_id, CAST(rooms AS BIGINT) AS peak_rooms, CAST(night AS DATE) AS peak_night
+FROM (SELECT hotel_id, night, sum(rooms) AS rooms FROM nights GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY hotel_id ORDER BY rooms DESC, night) = 1"""
+
+_HOTEL = "name, country, city, address, longitude, latitude, geohash"
+
+HOTEL_HISTORY = _with(_WEATHER_CTES, f"""steps AS (
+  SELECT id, {_HOTEL}, timezone('UTC', "timestamp") AS sent, "partition", "offset",
+         row({_HOTEL}) IS DISTINCT FROM lag(row({_HOTEL})) OVER o AS begins
+  FROM weather WHERE id IS NOT NULL WINDOW o AS (PARTITION BY id ORDER BY "timestamp", "partition", "offset")
+), numbered AS (
+  SELECT *, sum(CAST(begins AS BIGINT)) OVER (PARTITION BY id ORDER BY sent, "partition", "offset") AS version FROM steps
+)""") + f"""
+SELECT id, CAST(version AS BIGINT) AS version, min(sent) AS valid_from,
+       lead(min(sent)) OVER (PARTITION BY id ORDER BY version) AS valid_to, {_HOTEL}, count(*) AS messages
+FROM numbered GROUP BY id, version, {_HOTEL}"""
+
+NEAREST_HOTEL_WEATHER = _with(_WEATHER_CTES, f"""places AS (
+  SELECT id, radians(longitude) AS x, radians(latitude) AS y FROM (
+    SELECT * FROM weather WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1)
+  WHERE longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+), known AS (
+  SELECT id, {_date('wthr_date')} AS day, avg_tmpr_c, x, y FROM weather JOIN places USING (id)
+  WHERE isfinite(avg_tmpr_c) AND day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+), gaps AS (
+  SELECT DISTINCT places.id, {_date('srch_ci')} AS day, x, y FROM bookings JOIN places ON places.id = hotel_id
+)""") + """
+SELECT g.id AS hotel_id, g.day, k.id AS source_id,
+       2 * 6371 * asin(least(1, sqrt(pow(sin((g.y - k.y) / 2), 2) + cos(g.y) * cos(k.y) * pow(sin((g.x - k.x) / 2), 2)))) AS distance_km,
+       k.avg_tmpr_c
+FROM gaps g JOIN known k ON g.day = k.day AND g.id != k.id
+WHERE NOT EXISTS (SELECT 1 FROM known o WHERE o.id = g.id AND o.day = g.day)
+QUALIFY row_number() OVER (PARTITION BY g.id, g.day ORDER BY distance_km, k.id) = 1"""
+
+STREAM_WITH_WEATHER_REFRESH = _with(_WEATHER_CTES, f"""delivered AS (
+  SELECT b.hotel_id, {_DURATION} AS duration, b.srch_children_cnt
+  FROM daily_bookings b JOIN weather w ON b.hotel_id = w.id AND b.srch_ci = w.wthr_date AND w."timestamp" <= b.delivered_at
+  WHERE w.avg_tmpr_c > 0
+)""", _counts("c", "delivered", True)) + _finish("c")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staylens.operators import preferences as prefs
 from staylens.operators import stays as st
@@ -17,7 +18,7 @@ from staylens.plans.application import backfill_then_stream as run_application
 from staylens.plans.application import store_seed, store_weather_days
 from staylens.paths import fs_path
 from staylens.plans.workspace import join_snapshot, new_run_dir
-from staylens.schemas import STAY_SCHEMA
+from staylens.schemas import DAILY_BOOKING_SCHEMA, MESSAGE_SCHEMA, STAY_SCHEMA
 from staylens.sinks import (
     BatchFolderSink,
     BulkFileSink,
@@ -28,9 +29,9 @@ from staylens.sinks import (
     read_bulk_index,
     start_file_stream,
 )
-from staylens.sources import bookings_of_year, stream_bookings, tables
+from staylens.sources import bookings_of_year, decode_weather, stream_bookings, tables
 from staylens.sources.weather import DAY_FIELDS
-from staylens.streaming import append_fold_preferences, running_preferences, start_update_stream
+from staylens.streaming import append_fold_preferences, awaited_preferences, running_preferences, start_update_stream
 
 UPDATE_YEAR, SEED_YEAR = 2017, 2016
 UNTIL_DONE = {"availableNow": True}
@@ -56,6 +57,25 @@ def booking_stream(spark: SparkSession, tables_dir: str, year: int = UPDATE_YEAR
                            max_files_per_trigger=max_files_per_trigger)
 
 
+def weather_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The weather topic's messages as a stream, decoded to the fields a stay needs."""
+    messages = _table_stream(spark, tables_dir, tables.WEATHER_FEED, MESSAGE_SCHEMA, max_files_per_trigger)
+    return decode_weather(messages, fields=DAY_FIELDS)
+
+
+def _table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table as a file stream, whether it is stored as a folder or as a single file."""
+    path = tables.table_path(tables_dir, name)
+    fs, hpath = fs_path(spark, path)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
+
+
 def _weather_rows_once(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
     """Decoded weather rows read once and stored for the stream to join (keyed by hotel-day)."""
     return join_snapshot(_weather(spark, tables_dir), f"{run_dir}/weather_rows", ["id", "wthr_date"])
@@ -178,3 +198,35 @@ def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
                     _weather(spark, tables_dir), run_dir,
                     TeeSink(ConsoleSink(100), BatchFolderSink(out, "parquet")), UNTIL_DONE).awaitTermination()
     return read_batches(spark, out, "parquet")
+
+
+def _run_updates(spark: SparkSession, run_dir: str, updates: DataFrame) -> DataFrame:
+    """Run a stream of cumulative preferences until its files are read; the latest row of each hotel."""
+    out = f"{run_dir}/changelog"
+    start_update_stream(updates, BatchFolderSink(out, "parquet"), f"{run_dir}/checkpoint", UNTIL_DONE).awaitTermination()
+    return latest_per_key(read_batches(spark, out, "parquet"))
+
+
+def stream_awaiting_weather(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Seeded totals where bookings and weather both arrive as streams and wait for each other.
+
+    With the ``run_dir`` of an earlier run, the stream goes on where that one stopped.
+    """
+    run_dir = run_dir or new_run_dir(spark, "stream_awaiting_weather")
+    seed = store_seed(_history(spark, tables_dir), _weather(spark, tables_dir), run_dir)
+    bookings = booking_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
+    updates = awaited_preferences(bookings, weather_stream(spark, tables_dir, max_files_per_trigger), seed=seed)
+    return _run_updates(spark, run_dir, updates)
+
+
+def stream_with_weather_refresh(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running totals of the daily booking files, each row with the weather produced before its delivery.
+
+    With the ``run_dir`` of an earlier run, the stream goes on where that one stopped.
+    """
+    bookings = _table_stream(spark, tables_dir, tables.DAILY_BOOKINGS, DAILY_BOOKING_SCHEMA, max_files_per_trigger)
+    stays = st.stays_known_at_delivery(bookings, tables.weather(spark, tables_dir, ["timestamp"], DAY_FIELDS))
+    updates = prefs.finish_preferences(prefs.count_stays(stays))
+    return _run_updates(spark, run_dir or new_run_dir(spark, "stream_with_weather_refresh"), updates)

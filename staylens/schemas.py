@@ -31,6 +31,12 @@ BOOKING_COLUMNS = BOOKING_SCHEMA.fieldNames()
 YEAR_COLUMN = "year"
 BOOKING_TABLE_SCHEMA = T.StructType(BOOKING_SCHEMA.fields + [T.StructField(YEAR_COLUMN, _INT, True)])
 
+# A record of the daily booking files, with the time its file was delivered.
+DAILY_BOOKING_SCHEMA = _struct([
+    ("id", _LONG), ("date_time", _STR), ("hotel_id", _LONG), ("srch_ci", _STR), ("srch_co", _STR),
+    ("srch_children_cnt", _INT), ("delivered_at", T.TimestampType()),
+])
+
 # The JSON payload of one hotel-weather message (11 fields).
 WEATHER_SCHEMA = _struct([
     ("id", _LONG), ("name", _STR), ("country", _STR), ("city", _STR), ("address", _STR),

@@ -16,6 +16,7 @@ from staylens.sources.bookings import read_bookings
 from staylens.sources.weather import decode_weather
 
 BOOKINGS, WEATHER_FEED, PREFERENCE_DOCS = "bookings", "weather_feed", "preference_docs"
+DAILY_BOOKINGS = "daily_bookings"
 
 
 def table_path(tables_dir: str, name: str) -> str:

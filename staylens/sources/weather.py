@@ -51,15 +51,22 @@ def payload_schema(fields: list[str] | None = None) -> T.StructType:
     return T.StructType([f for f in WEATHER_SCHEMA.fields if f.name in fields])
 
 
+# A quoted text in JSON, and numbers that Spark's reader lets pass though JSON has none.
+_QUOTED, _NO_NUMBER = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "NaN|INF|Infinity"
+
+
 def _parsed(text: Column, schema: T.StructType) -> Column:
     """An array of one struct: the JSON object that is all of ``text``, or NULL.
 
     The text is read as the only element of an array, so text after the object, a second object or
-    an unfinished one makes it no object at all.  Numbers such as an unquoted ``NaN``, which Spark's
-    reader lets pass, are no JSON either.
+    an unfinished one makes it no object at all.  A text with a bracket of its own could end that array
+    early; it must also be the value of a field.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    strict = F.when(text.rlike("NaN|INF|Infinity"), F.try_parse_json(text).isNotNull()).otherwise(True)
+    options = {"allowSingleQuotes": "false"}
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    held = F.from_json(F.concat(F.lit('{"held":'), text, F.lit("}")), "held struct<id: string>", options)["held"]
+    strict = (F.when(text.contains("]"), held.isNotNull()).otherwise(True)
+              & F.when(text.rlike(_NO_NUMBER), ~F.regexp_replace(text, _QUOTED, "").rlike(_NO_NUMBER)).otherwise(True))
     return F.transform(F.array(elements), lambda found: F.when((F.size(found) == 1) & strict, found[0]))
 
 
@@ -78,6 +85,11 @@ def is_json_object(value: Column | str = "value") -> Column:
     return payload_struct(value, ["id"]).isNotNull()
 
 
+def decode_payload(messages: DataFrame, keep: list[str], fields: list[str] | None = None) -> DataFrame:
+    """The ``keep`` columns of each message and its ``payload``, a struct that is NULL if there is no JSON object."""
+    return messages.select(*keep, F.explode(_parsed(F.col("value").cast("string"), payload_schema(fields))).alias("payload"))
+
+
 def decode_weather(messages: DataFrame, keep: list[str] | None = None,
                    fields: list[str] | None = None) -> DataFrame:
     """One row per message with the decoded weather ``fields`` (default all 11), preceded by the

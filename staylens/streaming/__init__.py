@@ -1,5 +1,7 @@
-"""Structured Streaming forms of the preference job: running totals and an append-mode fold."""
+"""Structured Streaming forms of the preference job: running totals, an append-mode
+fold, and bookings that wait for their weather."""
 
+from staylens.streaming.awaiting import awaited_preferences
 from staylens.streaming.running import append_fold_preferences, running_preferences, start_update_stream
 
-__all__ = ["append_fold_preferences", "running_preferences", "start_update_stream"]
+__all__ = ["append_fold_preferences", "awaited_preferences", "running_preferences", "start_update_stream"]

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("bookings", "weather_feed", "preference_docs")
+TABLES = ("bookings", "weather_feed", "preference_docs", "daily_bookings")
 
 
 def data_root() -> str:

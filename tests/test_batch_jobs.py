@@ -34,6 +34,10 @@ JOBS = {
     "popular_class_shift": (batch.popular_class_shift, E.POPULAR_CLASS_SHIFT),
     "monthly_preferences": (batch.monthly_preferences, E.MONTHLY_PREFERENCES),
     "seed_only_hotels": (batch.seed_only_hotels, E.SEED_ONLY_HOTELS),
+    "stays_by_temperature": (batch.stays_by_temperature, E.STAYS_BY_TEMPERATURE),
+    "peak_occupancy": (batch.peak_occupancy, E.PEAK_OCCUPANCY),
+    "hotel_history": (batch.hotel_history, E.HOTEL_HISTORY),
+    "nearest_hotel_weather": (batch.nearest_hotel_weather, E.NEAREST_HOTEL_WEATHER),
 }
 
 
@@ -129,3 +133,13 @@ def test_restated_preferences_equal_seeded_ones_over_cleaned_tables(spark, folde
         AND json_type(try(decode(value)), '$.id') IN ('UBIGINT', 'BIGINT')
         QUALIFY row_number() OVER (PARTITION BY {fields} ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1""")
     assert_same_rows(rows_of_spark(batch.restated_preferences(spark, given)), rows_of_sql(con, E.SEEDED_PREFERENCES))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_guests_are_estimated_within_five_percent(spark, folder):
+    spans = ((2016, 2016), (2017, 2017), (2016, 2017), (2015, 2015))
+    found = {tuple(r)[:3]: r.guests for r in batch.guests_per_hotel(spark, tables_dir(folder), spans).collect()}
+    exact = {(hotel, a, b): n for a, b in spans for hotel, n in duck(folder).sql(
+        f"SELECT hotel_id, count(DISTINCT user_id) AS n FROM bookings WHERE hotel_id IS NOT NULL AND year BETWEEN {a} AND {b} "
+        "GROUP BY 1 HAVING n > 0").fetchall()}
+    assert found.keys() == exact.keys() and found == pytest.approx(exact, rel=0.05)

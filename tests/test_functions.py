@@ -169,13 +169,13 @@ def test_only_one_complete_json_object_is_a_payload(spark):
 
     # Made-up payloads, deliberately broken: trailing text, two objects, single quotes, a bare NaN, a list.
     broken = ['{"id":1} junk', '{"id":1}{"id":2}', '{"id":1},{"id":2}', "{'id':1}", '{"id":1,"avg_tmpr_c":NaN}', '[{"id":1}]',
-              "1", '"x"', "null", "", '{"id":1', None]
-    whole = ['{"id":1}', ' {"id":1,"avg_tmpr_c":"NaN"}\n', '{"other":[1]}', "{}"]
+              "1", '"x"', "null", "", '{"id":1', '{"id":1}]', '{"id":1}] junk', '{"id":1}],"x":[1', '{"name":"]"}]', None]
+    whole = ['{"id":1}', ' {"id":1,"avg_tmpr_c":"NaN"}\n', '{"other":[1]}', "{}", '{"id":1,"name":"a \\" ] NaN","id":1}']
     rows = spark.createDataFrame([(None if p is None else bytearray(p.encode()),) for p in broken + whole], "value binary")
     got = decode_weather(rows.coalesce(1), ["value"]).collect()
     assert len(got) == len(broken) + len(whole)
     assert all(r[1:] == (None,) * 11 for r in got if r.value is None or r.value.decode() in broken)
-    assert [r.id for r in got if r.value is not None and r.value.decode() in whole] == [1, 1, None, None]
+    assert [r.id for r in got if r.value is not None and r.value.decode() in whole] == [1, 1, None, None, 1]
     assert [r[0] for r in rows.select(is_json_object("value")).collect()] == [False] * len(broken) + [True] * len(whole)
 
 
