@@ -108,11 +108,17 @@ def _matches(text: Column, kind: Kind) -> Column:
     return F.when(possible, F.zip_with(gaps, values, describe))
 
 
+#: Matches placed one after the other at a time.
+BLOCK = 64
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
 def _spans(matches: Column, kind: Kind, rank: int) -> Column:
-    """Positions of the confirmed matches, counted in characters from 0."""
+    """Positions of the confirmed matches, counted in characters from 0.
+
+    Spark copies what an aggregation has gathered at each step.  So matches are placed within short blocks,
+    and blocks by their lengths alone; the work stays in proportion to the number of matches.
+    """
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["value"]), F.lit(0))
@@ -121,8 +127,23 @@ def _spans(matches: Column, kind: Kind, rank: int) -> Column:
         return F.struct(end.alias("at"), F.when(part["score"].isNull(), state["spans"]).otherwise(
             F.concat(state["spans"], F.array(span))).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.coalesce(F.aggregate(matches, start, step, lambda state: state["spans"]), F.array().cast(_SPAN))
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["end"] + by).alias("end"), s["kind"].alias("kind"), s["score"].alias("score")))
+
+    def placed(found: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+        blocks = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(BLOCK)), lambda i: F.aggregate(F.slice(found, i, BLOCK), start, step))
+        return _bound(blocks, lambda own: F.flatten(F.zip_with(own, F.aggregate(
+            own, F.array(F.lit(0)), lambda ends, block: F.concat(ends, F.array(F.element_at(ends, -1) + block["at"])),
+            lambda ends: F.slice(ends, 1, F.size(own))), moved)))
+
+    return F.coalesce(_bound(matches, lambda found: F.when(found.isNotNull(), placed(found))), F.array().cast(_SPAN))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
 
 
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:

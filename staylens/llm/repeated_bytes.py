@@ -10,7 +10,9 @@ member, and the digits are long:
 2. The second digit is the whole text that these passages cover.  Rows equal in it are repeated as a
    whole.
 3. Where only the first digit is equal, as at the edges of copies, the passages themselves are
-   compared.  This takes one row of each different text.
+   compared.  This takes one row of each different text.  A run that very many texts hold, such as a
+   line of a licence, is sorted by one more digit, the passage's own hash, and these are counted, so that
+   no task holds all its surroundings.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from staylens.llm.text_arrays import ByteRuns, TextBlock, batch_blocks, mix, sli
 
 PASSAGE = 200
 DIGIT = 64
+#: Runs with more different surroundings are split further.
+SURROUNDINGS = 4096
 
 _U = np.uint64
 _RUN = "run long, cover long, sure boolean, document long, start int, stop int"
@@ -119,6 +123,20 @@ def _repeated(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array((starts[last] + PASSAGE + shift).astype(np.int32))], ["document", "start", "stop"])
 
 
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(passage, document, start) of each passage in the listed parts (run, start, stop) of a document."""
+    for rows, (block,) in batch_blocks(batches):
+        parts = rows.column(1)
+        owner = np.repeat(np.arange(len(rows)), parts.value_lengths().to_numpy(zero_copy_only=False))
+        _, start, stop = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in parts.flatten().flatten())
+        number = stop - start - PASSAGE + 1
+        first = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number - start, number)
+        owner = np.repeat(owner, number)
+        passages = ByteRuns(block.data).windows(PASSAGE)[first + block.offsets[owner]]
+        yield pa.RecordBatch.from_arrays([pa.array(passages.view(np.int64)), rows.column(0).take(pa.array(owner)), pa.array(first.astype(np.int32))],
+                                         ["passage", "document", "start"])
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's bytes without its listed parts."""
     for rows, (block,) in batch_blocks(batches):
@@ -153,19 +171,24 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     runs = texts.select("document", "text").mapInArrow(_runs, _RUN)
     together, ordered = Window.partitionBy("run"), Window.partitionBy("run").orderBy("cover")
     runs = runs.select("*", F.lag("cover").over(ordered).alias("before"), F.lead("cover").over(ordered).alias("after"),
-                       F.min("cover").over(together).alias("low"), F.max("cover").over(together).alias("high"))
+                       F.min("cover").over(together).alias("low"), F.max("cover").over(together).alias("high"),
+                       (F.count("*").over(together) > SURROUNDINGS).alias("wide"))
     again = F.col("sure") | F.col("cover").eqNullSafe(F.col("before")) | F.col("cover").eqNullSafe(F.col("after"))
     edge = (F.col("low") < F.col("high")) & F.coalesce(F.col("cover") != F.col("before"), F.lit(True))
-    runs = runs.select("run", "document", "start", "stop", again.alias("again"), edge.alias("edge")).where("again OR edge")
+    runs = runs.select("run", "document", "start", "stop", again.alias("again"), edge.alias("edge"), "wide").where("again OR edge")
 
     listed = runs.groupBy("document").agg(
-        F.collect_list(F.when(F.col("edge"), F.struct("run", "start", "stop"))).alias("edges"),
+        F.collect_list(F.when(F.col("edge") & ~F.col("wide"), F.struct("run", "start", "stop"))).alias("edges"),
+        F.collect_list(F.when(F.col("edge") & F.col("wide"), F.struct("run", "start", "stop"))).alias("wide"),
         F.collect_list(F.when(F.col("again"), F.struct("start", "stop"))).alias("parts"))
     found = texts.join(listed, "document", "left")
     edges = found.where(F.size("edges") > 0).select("document", "edges", "text")
     compared = (edges.mapInArrow(_surroundings, "run long, document long, start int, covered binary")
                 .repartition("run").sortWithinPartitions("run").mapInArrow(_compare, "document long, start int, stop int"))
-    more = compared.groupBy("document").agg(F.collect_list(F.struct("start", "stop")).alias("more"))
+    passages = found.where(F.size("wide") > 0).select("document", "wide", "text").mapInArrow(_passages, "passage long, document long, start int")
+    several = passages.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
+    counted = passages.join(several, "passage").select("document", "start", (F.col("start") + PASSAGE).alias("stop"))
+    more = compared.union(counted).groupBy("document").agg(F.collect_list(F.struct("start", "stop")).alias("more"))
     none = F.array().cast("array<struct<start:int,stop:int>>")
     return found.join(more, "document", "left").select(
         "doc_id", F.concat(F.coalesce("parts", none), F.coalesce("more", none)).alias("parts"), "text").mapInArrow(

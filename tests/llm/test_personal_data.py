@@ -71,5 +71,14 @@ def test_masking_keeps_everything_else(spark):
     assert got == ["mail <EMAIL>, call <PHONE> or <IP>; <CARD>é\n", None, ""]
 
 
+def test_a_text_with_very_many_addresses(spark):
+    text = " ".join(f"Né{i}: user{i}@example.org, 10.0.{i % 300}.1" for i in range(20_000))  # made up for the test
+    found = personal_data_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    mails = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"user[0-9]+@example\.org", text)]
+    hosts = [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", text) if int(m[0].split(".")[2]) < 256]
+    assert (found.n_email, found.n_ip) == (len(mails), len(hosts))
+    assert found.spans.split(",") == sorted(mails + hosts, key=lambda s: int(s.split(":")[1]))
+
+
 def test_no_rows(spark):
     assert personal_data_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
+from staylens.llm import repeated_bytes
 from staylens.llm.repeated_bytes import remove_repeated_passages
 
 
@@ -30,10 +33,15 @@ def texts() -> list[str | None]:
         parts = [random_text(rng.randint(0, 300)), rng.choice(shared), random_text(rng.randint(0, 40)), rng.choice(shared)]
         a, b = sorted(rng.choices(range(len(parts[3]) + 1), k=2))
         made.append("".join(parts[:3]) + parts[3][a:b] + rng.choice("xyz"))
-    return made
+    # One line that many texts hold, each time between other words, and some of these repeated.
+    line = random_text(150)
+    around = [random_text(80) for _ in range(9)]
+    return made + [random_text(60) + rng.choice(around) + line + rng.choice(around) + random_text(60) for _ in range(80)]
 
 
-def test_equals_looking_up_every_passage(spark):
+@pytest.mark.parametrize("surroundings", [repeated_bytes.SURROUNDINGS, 3])
+def test_equals_looking_up_every_passage(spark, monkeypatch, surroundings):
+    monkeypatch.setattr(repeated_bytes, "SURROUNDINGS", surroundings)
     rows = [(i, t, "x") for i, t in enumerate(texts())] + [(None, "n" * 250, None), (3, "y" * 200, "x")]
     got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(5)).collect()
     key = lambda r: (str(r[0]), r[1:])
