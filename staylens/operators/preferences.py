@@ -83,15 +83,19 @@ def count_stays(stays: DataFrame, mode: str = EXTENDED, keys: Sequence[str] = ()
             .agg(*_class_count_aggs(stay_class("duration"), has_children("srch_children_cnt"), mode)))
 
 
-def keyed_bookings(bookings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Bookings that can meet weather, with their class label and children flag."""
-    with_length = (bookings.where(F.col("hotel_id").isNotNull() & F.col("srch_ci").isNotNull())
-                   .select(*keys, "hotel_id", "srch_ci", "srch_children_cnt",
-                           stay_duration("srch_ci", "srch_co").alias("_duration")))
+def classified_bookings(bookings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Bookings with their class label and children flag."""
+    with_length = bookings.select(*keys, "hotel_id", "srch_ci", "srch_children_cnt",
+                                  stay_duration("srch_ci", "srch_co").alias("_duration"))
     return with_length.select(*keys, "hotel_id", "srch_ci", stay_class("_duration").alias("_class"),
                               has_children("srch_children_cnt").alias("_child"))
 
 
+def keyed_bookings(bookings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Bookings that can meet weather, with their class label and children flag."""
+    return classified_bookings(bookings.where(F.col("hotel_id").isNotNull() & F.col("srch_ci").isNotNull()), keys)
+
+
 def _weights(weather: DataFrame | None, weights: DataFrame | None, above: float) -> DataFrame:
     w = weights if weights is not None else warm_day_weights(weather, above)
     return w.select(F.col("id").alias("_w_id"), F.col("wthr_date").alias("_w_date"), "weight")

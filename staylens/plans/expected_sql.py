@@ -430,3 +430,14 @@ STREAM_WITH_WEATHER_REFRESH = _with(_WEATHER_CTES, f"""delivered AS (
   FROM daily_bookings b JOIN weather w ON b.hotel_id = w.id AND b.srch_ci = w.wthr_date AND w."timestamp" <= b.delivered_at
   WHERE w.avg_tmpr_c > 0
 )""", _counts("c", "delivered", True)) + _finish("c")
+
+_WEEK = f"({_date('b.srch_ci')} - CAST(isodow({_date('b.srch_ci')}) - 1 AS INTEGER))"
+
+# Weeks close 21 days after their Monday; bookings delivered by then count.
+STREAM_WEEKLY_PREFERENCES = _with(_WEATHER_CTES, f"""weekly AS (
+  SELECT b.hotel_id, {_DURATION} AS duration, b.srch_children_cnt, {_WEEK} AS week_start
+  FROM daily_bookings b JOIN weather w ON b.hotel_id = w.id AND b.srch_ci = w.wthr_date
+  WHERE w.avg_tmpr_c > 0 AND epoch_us(b.delivered_at) < epoch_us(CAST({_WEEK} + 21 AS TIMESTAMP))
+)""", _counts("c", "weekly", True, keys="week_start, ").replace("GROUP BY", "WHERE week_start IS NOT NULL GROUP BY")) + f"""
+SELECT hotelId, week_start, {_COUNTERS}, {_argmax()} AS mostPopularStay FROM c
+WHERE epoch_us(CAST(week_start + 21 AS TIMESTAMP)) <= (SELECT max(epoch_us(delivered_at)) FROM daily_bookings)"""

@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 
 from staylens.operators import preferences as prefs
 from staylens.operators import stays as st
+from staylens.operators.weather_checks import weather_latest_per_day
 from staylens.plans.application import backfill_then_stream as run_application
 from staylens.plans.application import store_seed, store_weather_days
 from staylens.paths import fs_path
 from staylens.plans.workspace import join_snapshot, new_run_dir
-from staylens.schemas import DAILY_BOOKING_SCHEMA, MESSAGE_SCHEMA, STAY_SCHEMA
+from staylens.schemas import BOOKING_TABLE_SCHEMA, DAILY_BOOKING_SCHEMA, MESSAGE_SCHEMA, PREFERENCE_COLUMNS, STAY_SCHEMA
 from staylens.sinks import (
     BatchFolderSink,
     BulkFileSink,
@@ -30,8 +31,18 @@ from staylens.sinks import (
     start_file_stream,
 )
 from staylens.sources import bookings_of_year, decode_weather, stream_bookings, tables
-from staylens.sources.weather import DAY_FIELDS
-from staylens.streaming import append_fold_preferences, awaited_preferences, running_preferences, start_update_stream
+from staylens.sources.weather import DAY_FIELDS, MESSAGE_POSITION
+from staylens.streaming import (
+    append_fold_preferences,
+    awaited_preferences,
+    late_bookings,
+    restated_preferences,
+    running_preferences,
+    start_update_stream,
+    version_changes,
+    weekly_preferences,
+)
+from staylens.streaming.restating import CHANGE_SCHEMA, RESTATED_SCHEMA, WITHDRAWN
 
 UPDATE_YEAR, SEED_YEAR = 2017, 2016
 UNTIL_DONE = {"availableNow": True}
@@ -230,3 +241,38 @@ def stream_with_weather_refresh(spark: SparkSession, tables_dir: str, run_dir: s
     stays = st.stays_known_at_delivery(bookings, tables.weather(spark, tables_dir, ["timestamp"], DAY_FIELDS))
     updates = prefs.finish_preferences(prefs.count_stays(stays))
     return _run_updates(spark, run_dir or new_run_dir(spark, "stream_with_weather_refresh"), updates)
+
+
+def stream_restated_totals(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Seeded totals that correct themselves when an amended booking arrives; the hotels now in the result.
+
+    The changelog under ``run_dir`` also has the hotels that left it.  With the ``run_dir`` of an earlier run,
+    both streams go on where that one stopped.
+    """
+    run_dir = run_dir or new_run_dir(spark, "stream_restated_totals")
+    messages = tables.weather(spark, tables_dir, MESSAGE_POSITION, DAY_FIELDS)
+    weights = store_weather_days(weather_latest_per_day(messages), run_dir)
+    bookings = _table_stream(spark, tables_dir, tables.BOOKINGS, BOOKING_TABLE_SCHEMA, max_files_per_trigger)
+    changes, out = f"{run_dir}/changes", f"{run_dir}/changelog"
+    start_file_stream(version_changes(bookings), changes, f"{run_dir}/versions_checkpoint", "parquet", UNTIL_DONE).awaitTermination()
+    totals = restated_preferences(spark.readStream.schema(CHANGE_SCHEMA).parquet(changes), weights, SEED_YEAR, UPDATE_YEAR)
+    start_update_stream(totals, BatchFolderSink(out, "parquet", RESTATED_SCHEMA.fieldNames()), f"{run_dir}/totals_checkpoint",
+                        UNTIL_DONE).awaitTermination()
+    latest = latest_per_key(read_batches(spark, out, "parquet", RESTATED_SCHEMA))
+    return latest.where(~F.col(WITHDRAWN)).select(*PREFERENCE_COLUMNS)
+
+
+def stream_weekly_preferences(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Preferences of each hotel and check-in week that has closed, published once from the daily booking files.
+
+    Bookings delivered after their week closed are written to ``late`` under ``run_dir``.  With the ``run_dir`` of
+    an earlier run, both streams go on where that one stopped.
+    """
+    run_dir = run_dir or new_run_dir(spark, "stream_weekly_preferences")
+    bookings = _table_stream(spark, tables_dir, tables.DAILY_BOOKINGS, DAILY_BOOKING_SCHEMA, max_files_per_trigger)
+    weeks = weekly_preferences(bookings, store_weather_days(_weather(spark, tables_dir), run_dir))
+    for rows, name in ((late_bookings(bookings), "late"), (weeks, "weeks")):
+        start_file_stream(rows, f"{run_dir}/{name}", f"{run_dir}/{name}_checkpoint", "parquet", UNTIL_DONE).awaitTermination()
+    return spark.read.schema(weeks.schema).parquet(f"{run_dir}/weeks")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from staylens.plans import batch, streams
@@ -12,6 +15,7 @@ from staylens.sinks import BatchFolderSink, latest_per_key, read_batches
 from staylens.sources import decode_weather, tables
 from staylens.sources.weather import DAY_FIELDS
 from staylens.streaming import awaited_preferences, start_update_stream
+from staylens.streaming.restating import RESTATED_SCHEMA
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql, tables_dir
 
 
@@ -57,3 +61,58 @@ def test_later_weather_never_counts_however_files_are_split(spark, scratch):
         daily.where(delivered).repartition(3).write.mode("append").parquet(f"{scratch}/daily_bookings.parquet")
         found = streams.stream_with_weather_refresh(spark, scratch, f"{scratch}/run", max_files_per_trigger=1)
     assert_same_rows(rows_of_spark(found), rows_of_sql(duck("sf0.01"), E.STREAM_WITH_WEATHER_REFRESH))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_amended_bookings_are_restated(spark, folder):
+    found = streams.stream_restated_totals(spark, tables_dir(folder))
+    assert_same_rows(rows_of_spark(found), rows_of_spark(batch.restated_preferences(spark, tables_dir(folder))))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weeks_that_have_closed(spark, folder):
+    found = rows_of_spark(streams.stream_weekly_preferences(spark, tables_dir(folder)))
+    assert found
+    assert_same_rows(found, rows_of_sql(duck(folder), E.STREAM_WEEKLY_PREFERENCES))
+
+
+def test_restated_totals_in_any_order_and_after_a_restart(spark, scratch):
+    given = tables_dir("odd")
+    tables.weather_messages(spark, given).write.parquet(f"{scratch}/weather_feed.parquet")
+    bookings = tables.bookings(spark, given).where("hotel_id % 4 = 1 OR hotel_id IS NULL").withColumn("part", F.pmod(F.xxhash64("date_time", "srch_ci"), F.lit(4)))
+    for part in (3, 1, 0, 2):  # every run but the first goes on from the checkpoints
+        bookings.where(f"part = {part}").drop("part").repartition(2).write.mode("append").parquet(f"{scratch}/bookings.parquet")
+        found = rows_of_spark(streams.stream_restated_totals(spark, scratch, f"{scratch}/run", max_files_per_trigger=1))
+        assert_same_rows(found, rows_of_spark(batch.restated_preferences(spark, scratch)))
+
+
+def test_a_hotel_leaves_the_result_when_its_last_stay_is_taken_back(spark, scratch):
+    row = Row(id=1, date_time="2017-01-01 10:00:00", year=2017, hotel_id=7, srch_ci="2017-02-01", srch_co="2017-02-03", srch_children_cnt=1)
+    moved = Row(**{**row.asDict(), "date_time": "2017-01-02 10:00:00", "hotel_id": 8})
+    spark.createDataFrame([Row(key=None, value=bytearray(f'{{"id": {hotel}, "wthr_date": "2017-02-01", "avg_tmpr_c": 5.0}}', "utf-8"), topic="w",
+                               partition=0, offset=hotel, timestamp=None, timestampType=0) for hotel in (7, 8)],
+                          MESSAGE_SCHEMA).write.parquet(f"{scratch}/weather_feed.parquet")
+    for version, hotel in ((row, 7), (moved, 8), (row, 8)):
+        typed = spark.createDataFrame([version]).withColumns({c: F.col(c).cast("int") for c in ("year", "srch_children_cnt")})
+        typed.write.mode("append").parquet(f"{scratch}/bookings.parquet")
+        found = streams.stream_restated_totals(spark, scratch, f"{scratch}/run")
+        assert [(r.hotelId, r.withChildren, r.standartStay) for r in found.collect()] == [(hotel, 1, 1)]
+    log = read_batches(spark, f"{scratch}/run/changelog", "parquet", RESTATED_SCHEMA)
+    assert log.where("withdrawn").select("hotelId").collect() == [Row(hotelId=7)]
+
+
+def test_weeks_close_once_however_files_are_split(spark, scratch):
+    given = tables_dir("sf0.01")
+    tables.weather_messages(spark, given).write.parquet(f"{scratch}/weather_feed.parquet")
+    daily = spark.read.parquet(f"{given}/daily_bookings.parquet")
+    seen = Counter()
+    for months in ("< 4", "BETWEEN 4 AND 8", "> 8 OR year(delivered_at) = 2018"):
+        part = "month(delivered_at) " + (months if "OR" in months else f"{months} AND year(delivered_at) = 2017")
+        daily.where(part).orderBy("delivered_at").coalesce(1).write.mode("append").parquet(f"{scratch}/daily_bookings.parquet")
+        found = rows_of_spark(streams.stream_weekly_preferences(spark, scratch, f"{scratch}/run", max_files_per_trigger=1))
+        assert not seen - found and len(found) > len(seen)  # what was published stays as it was
+        seen = found
+    assert_same_rows(seen, rows_of_sql(duck("sf0.01"), E.STREAM_WEEKLY_PREFERENCES))
+    late = spark.read.parquet(f"{scratch}/run/late")
+    closed = "delivered_at >= timestamp(date_add(date_trunc('week', try_cast(srch_ci AS date)), 21))"
+    assert late.count() == late.where(closed).count() == daily.where(closed).count() > 0
