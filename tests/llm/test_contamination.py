@@ -47,6 +47,20 @@ def test_planted_passages_are_found(spark):
     assert len(found) == len(planted)
 
 
+def test_copies_without_their_rarest_words_are_found(spark):
+    rng = random.Random(4)
+    common, rare = ([f"{kind}{i}" for i in range(n)] for kind, n in (("common", 60), ("rare", 8)))
+    passage = rng.sample(common, 40)
+    item = list(passage)
+    for at, word in enumerate(rare):
+        item.insert(at * 5, word)
+    # Made-up documents: all have frequent words in some order, one has those of the item in theirs.
+    rows = [(i, " ".join(rng.choices(common, k=90)), "x") for i in range(300)]
+    rows.append((300, " ".join([*rng.choices(common, k=20), *passage, *rng.choices(common, k=20)]), "x"))
+    found = contaminated_documents(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame([(1, " ".join(item))], ITEMS))
+    assert [(r.doc_id, r.item_id, round(r.shared, 3)) for r in found.collect()] == [(300, 1, 0.833)]
+
+
 def test_empty_tables(spark):
     some, none = spark.createDataFrame([(1, "a b c d e f g h i", "x")], DOCUMENTS), spark.createDataFrame([], DOCUMENTS)
     items = spark.createDataFrame([(1, "a b c d e f g h i")], ITEMS)
