@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,33 +65,32 @@ def _cubes(edge: float, around: bool) -> Column:
 def nearest_hotel_weather(bookings: DataFrame, weather: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """For check-in days without a temperature, that of the nearest hotel which has one.
 
-    ``weather`` must keep the message position; ``stored`` writes a table and reads it back.  Each gap is
-    compared with the hotels in its own and the neighbouring cubes of space.  A hotel found within one
-    cube's edge is the nearest; gaps without one go on to larger cubes.
+    ``weather`` must keep the message position; ``stored`` writes a table and reads it back.  Hotels at one
+    place have the same neighbours, so places are compared, each day's gaps with the places in their own and
+    the neighbouring cubes of space.  A place found within one cube's edge is the nearest; gaps without one go
+    on to larger cubes.
     """
-    places = stored(hotel_directory(weather).where("longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90")
-                    .select("id", "longitude", "latitude"))
+    directory = hotel_directory(weather).where("longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90")
+    places = stored(directory.select("id", "longitude", "latitude"))
     finite = F.col("avg_tmpr_c").isNotNull() & (F.abs("avg_tmpr_c") < float("inf"))
     days = weather.withColumn("day", strict_date("wthr_date")).where(finite & F.col("day").isNotNull())
     known = stored(days.groupBy("id", "day").agg(F.max_by("avg_tmpr_c", _position()).alias("avg_tmpr_c")).join(places, "id"))
     booked = bookings.select(F.col("hotel_id").alias("id"), strict_date("srch_ci").alias("day")).where("day IS NOT NULL").distinct()
     gaps = stored(booked.join(known, ["id", "day"], "left_anti").join(places, "id"))
 
-    sources = known.select("day", F.col("id").alias("source_id"), F.col("longitude").alias("source_longitude"),
-                           F.col("latitude").alias("source_latitude"), "avg_tmpr_c")
-    found = []
+    # A hotel with a gap is not among that day's sources, so no hotel meets itself.
+    place = ["day", "longitude", "latitude"]
+    sources = stored(known.groupBy(*place).agg(F.min(F.struct("id", "avg_tmpr_c")).alias("source")))
+    open_places, found = stored(gaps.select(*place).distinct()), []
     for edge in CUBES:
-        near = gaps.withColumn("cube", _cubes(edge, True)).join(
-            known.select("day", F.col("id").alias("source_id"), _cubes(edge, False).alias("cube")), ["day", "cube"])
-        near = near.where("id != source_id").join(sources, ["day", "source_id"])
+        others = sources.select("day", _cubes(edge, False).alias("cube"), F.col("longitude").alias("source_longitude"),
+                                F.col("latitude").alias("source_latitude"), "source")
+        near = open_places.withColumn("cube", _cubes(edge, True)).join(others, ["day", "cube"])
         distance = distance_km("longitude", "latitude", "source_longitude", "source_latitude")
-        best = near.groupBy("id", "day").agg(F.min(F.struct(distance.alias("distance_km"), "source_id", "avg_tmpr_c")).alias("best"))
+        best = near.groupBy(*place).agg(F.min(F.struct(
+            distance.alias("distance_km"), F.col("source.id").alias("source_id"), F.col("source.avg_tmpr_c").alias("avg_tmpr_c"))).alias("best"))
         sure = 2 * F.sin(F.col("best.distance_km") / (2 * EARTH_KM)) <= edge
-        settled = stored(best.where(sure if edge < 2 else F.lit(True)).select(
-            F.col("id").alias("hotel_id"), "day", "best.source_id", "best.distance_km", "best.avg_tmpr_c"))
-        found.append(settled)
-        gaps = gaps.join(settled.select(F.col("hotel_id").alias("id"), "day"), ["id", "day"], "left_anti")
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    return result
+        found.append(stored(best.where(sure if edge < 2 else F.lit(True)).select(*place, "best.*")))
+        open_places = open_places.join(found[-1], place, "left_anti")
+    settled = reduce(DataFrame.union, found)
+    return gaps.join(settled, place).select(F.col("id").alias("hotel_id"), "day", "source_id", "distance_km", "avg_tmpr_c")

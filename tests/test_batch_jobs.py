@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from staylens.operators import hotels
 from staylens.plans import audits, batch
 from staylens.plans import expected_sql as E
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql, tables_dir
@@ -143,3 +144,20 @@ def test_guests_are_estimated_within_five_percent(spark, folder):
         f"SELECT hotel_id, count(DISTINCT user_id) AS n FROM bookings WHERE hotel_id IS NOT NULL AND year BETWEEN {a} AND {b} "
         "GROUP BY 1 HAVING n > 0").fetchall()}
     assert found.keys() == exact.keys() and found == pytest.approx(exact, rel=0.05)
+
+
+def test_hotels_at_one_place_are_compared_once(spark):
+    weather = spark.range(1, 61).selectExpr(
+        "id", "'h' AS name", "'c' AS country", "'t' AS city", "'a' AS address", "'g' AS geohash", "IF(id <= 30, 10.0D, 10.5D) AS longitude",
+        "50.0D AS latitude", "'2017-02-01' AS wthr_date", "IF(id <= 30, NULL, double(id)) AS avg_tmpr_c", "timestamp'2017-01-01' AS timestamp",
+        "0 AS partition", "id AS offset")
+    bookings = spark.range(1, 31).selectExpr("id AS hotel_id", "'2017-02-01' AS srch_ci")
+    sizes = []
+
+    def stored(df):
+        sizes.append(df.cache().count())
+        return df
+
+    found = hotels.nearest_hotel_weather(bookings, weather, stored).collect()
+    assert sorted((r.hotel_id, r.source_id, r.avg_tmpr_c) for r in found) == [(i, 31, 31.0) for i in range(1, 31)]
+    assert sum(sizes[-len(hotels.CUBES):]) == 1  # one place with gaps, settled once
