@@ -8,7 +8,7 @@ Two streams, each with its own checkpoint, share the work.
 * ``restated_preferences`` reads that log and adds it up per hotel.  Sums don't depend on order, so neither the
   order in which versions arrive nor the bounds of micro-batches change the result.
 
-State holds one small row for each booking id and one for each hotel.
+State holds the best version of each booking id, many ids to a row, and one small row for each hotel.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,21 +33,38 @@ WITHDRAWN = "withdrawn"
 RESTATED_SCHEMA = T.StructType(PREFERENCES_SCHEMA.fields + [T.StructField(WITHDRAWN, T.BooleanType())])
 
 
-def _keep_best() -> Callable:
-    """The fold of one booking id; it holds all it needs, so workers need not import this package."""
+#: Booking ids are folded in so many groups, by their hashes: a call of Python for each id would take most of the time.
+ID_GROUPS = 4096
+
 
-    def rank(version: list[str | None]) -> list[tuple]:
-        booked, year, hotel, check_in, check_out, children = version
-        earliest_year = None if year is None else -int(year)
-        hotel, children = (None if number is None else int(number) for number in (hotel, children))
-        return [(value is not None, value) for value in (booked, earliest_year, hotel, check_in, check_out, children)]
+def _keep_best() -> Callable:
+    """The fold of one group of booking ids; it holds all it needs, so workers need not import this package."""
+    columns = ["id", *_VERSION]
+    typed = pa.schema([(c, pa.string() if c in ("date_time", "srch_ci", "srch_co") else pa.int64()) for c in columns])
+    text = pa.schema([(c, pa.string()) for c in columns])
 
     def keep_best(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        counted = [list(state.get[0])] if state.exists else []
-        best = max(counted + [list(version) for chunk in chunks for version in chunk["version"]], key=rank)
-        if [best] != counted:
-            state.update((best,))
-            yield pd.DataFrame({"change": [1] + [-1] * len(counted), "version": [best, *counted]})
+        arrived = [pa.Table.from_pandas(chunk[columns], text, preserve_index=False).cast(typed) for chunk in chunks]
+        counted = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else typed.empty_table()
+        rows = pa.concat_tables([*arrived, counted])
+        # The best version of an id comes last, the counted one after its equals; of two years the earlier is better.
+        is_counted = pa.array([False] * (len(rows) - len(counted)) + [True] * len(counted))
+        order = [(c, "descending" if c == "year" else "ascending") for c in columns]
+        by = rows.append_column("counted", is_counted).append_column("has_year", rows["year"].is_valid())
+        order.insert(order.index(("year", "descending")), ("has_year", "ascending"))
+        rows = by.take(pa.compute.sort_indices(by, [*order, ("counted", "ascending")], null_placement="at_start"))
+        ids = rows["id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        best = pa.array([*(ids[1:] != ids[:-1]), True])
+        new = rows.filter(pa.compute.and_not(best, rows["counted"]))
+        if len(new):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, typed) as stream:
+                stream.write_table(rows.filter(best).select(columns).combine_chunks())
+            state.update((sink.getvalue().to_pybytes(),))
+            old = rows.filter(pa.compute.and_not(rows["counted"], best))
+            changes = pa.concat_tables([new, old]).select(columns[1:]).cast(pa.schema(list(text)[1:])).to_pandas()
+            changes.insert(0, "change", [1] * len(new) + [-1] * len(old))
+            yield changes
 
     return keep_best
 
@@ -58,10 +76,10 @@ def version_changes(bookings: DataFrame) -> DataFrame:
     ``latest_versions`` keeps; a worse version or a repeated row gives no change.
     """
     # Fields travel as text: whole numbers beside NULLs would become floating point in pandas.
-    versions = bookings.select("id", F.array(*(F.col(c).cast("string") for c in _VERSION)).alias("version"))
-    changes = versions.groupBy("id").applyInPandasWithState(
-        _keep_best(), "change int, version array<string>", "version array<string>", "append", GroupStateTimeout.NoTimeout)
-    return changes.select("change", *(F.col("version")[i].cast(CHANGE_SCHEMA[c].dataType).alias(c) for i, c in enumerate(_VERSION)))
+    versions = bookings.select(F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS)).alias("ids"), *(F.col(c).cast("string") for c in ["id", *_VERSION]))
+    changes = versions.groupBy("ids").applyInPandasWithState(
+        _keep_best(), "change int, " + ", ".join(f"{c} string" for c in _VERSION), "versions binary", "append", GroupStateTimeout.NoTimeout)
+    return changes.select("change", *(F.col(c).cast(CHANGE_SCHEMA[c].dataType) for c in _VERSION))
 
 
 def restated_preferences(changes: DataFrame, weights: DataFrame, seed_year: int, update_year: int) -> DataFrame:

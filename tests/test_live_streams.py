@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from staylens.plans import batch, streams
 from staylens.plans import expected_sql as E
 from staylens.schemas import BOOKING_TABLE_SCHEMA, COUNTER_COLUMNS, MESSAGE_SCHEMA
-from staylens.sinks import BatchFolderSink, latest_per_key, read_batches
+from staylens.sinks import BatchFolderSink, latest_per_key, read_batches, start_file_stream
 from staylens.sources import decode_weather, tables
 from staylens.sources.weather import DAY_FIELDS
-from staylens.streaming import awaited_preferences, start_update_stream
-from staylens.streaming.restating import RESTATED_SCHEMA
+from staylens.streaming import awaited_preferences, start_update_stream, version_changes
+from staylens.streaming.restating import ID_GROUPS, RESTATED_SCHEMA
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql, tables_dir
 
 
@@ -116,3 +116,20 @@ def test_weeks_close_once_however_files_are_split(spark, scratch):
     late = spark.read.parquet(f"{scratch}/run/late")
     closed = "delivered_at >= timestamp(date_add(date_trunc('week', try_cast(srch_ci AS date)), 21))"
     assert late.count() == late.where(closed).count() == daily.where(closed).count() > 0
+
+
+def _rows_in_state(spark, scratch, made, schema, job):
+    """How many rows of state a stream over the ``made`` bookings keeps, and its output."""
+    made.select(*(F.col(f.name).cast(f.dataType) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in schema)).write.parquet(f"{scratch}/in")
+    rows = job(spark.readStream.schema(schema).parquet(f"{scratch}/in"))
+    query = start_file_stream(rows, f"{scratch}/out", f"{scratch}/checkpoint", "parquet", streams.UNTIL_DONE)
+    query.awaitTermination()
+    return max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]), spark.read.parquet(f"{scratch}/out")
+
+
+def test_versions_of_many_bookings_share_a_row_of_state(spark, scratch):
+    made = spark.range(3 * ID_GROUPS).selectExpr("id", "'2017-01-01' AS date_time", "2017 AS year", "id + 9007199254740993 AS hotel_id")
+    kept, changes = _rows_in_state(spark, scratch, made, BOOKING_TABLE_SCHEMA, version_changes)
+    assert kept <= ID_GROUPS
+    assert changes.where("change = 1").select("hotel_id").distinct().count() == changes.count() == 3 * ID_GROUPS
