@@ -4,7 +4,8 @@ A week runs from Monday to Sunday and closes some days after it ends, at midnigh
 then counts, a later one never does.  Each row is judged by its own delivery time, so the result does not
 depend on which rows a stream happens to process together.
 
-Open weeks are kept in state, one small row for each hotel and week, and removed when they are published.
+Open weeks are kept in state, a few rows for each week with the totals of many hotels, and removed when they are
+published.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from staylens.schemas import COUNTER_COLUMNS
 
 CLOSES_AFTER_DAYS = 14
 _DAY_MS = 86_400_000
+#: The hotels of a week are folded in so many groups: a call of Python for each hotel would take most of the time.
+HOTEL_GROUPS = 16
 _TOTALS = "hotel_id long, closes long, " + ", ".join(f"{c} long" for c in COUNTER_COLUMNS)
-_STATE = ", ".join(f"{c} long" for c in COUNTER_COLUMNS)
+_STATE = ", ".join(f"{c} array<long>" for c in ["hotel_id", *COUNTER_COLUMNS])
 
 
 def week_start(check_in: Column | str) -> Column:
@@ -58,21 +61,21 @@ def _sum_per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _close_weeks() -> Callable:
-    """The fold of one hotel's week; it holds all it needs, so workers need not import this package."""
-    counters, day_ms = list(COUNTER_COLUMNS), _DAY_MS
+    """The fold of a week of some hotels; it holds all it needs, so workers need not import this package."""
+    columns, day_ms = ["hotel_id", *COUNTER_COLUMNS], _DAY_MS
 
     def close_week(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        closes = int(key[0])
+        totals = pd.DataFrame(dict(zip(columns, state.get, strict=True)), dtype="int64") if state.exists else None
         if state.hasTimedOut:
-            totals = state.get
             state.remove()
-            yield pd.DataFrame([[*key, *totals]], columns=["hotel_id", "closes", *counters])
+            totals.insert(1, "closes", closes)
+            yield totals
             return
-        totals = list(state.get) if state.exists else [0] * len(counters)
-        for chunk in chunks:
-            totals = [total + int(chunk[c].sum()) for total, c in zip(totals, counters, strict=True)]
-        state.update(tuple(totals))
+        totals = pd.concat([totals, *(chunk[columns] for chunk in chunks)]).groupby("hotel_id", as_index=False).sum()
+        state.update(tuple(totals[c].tolist() for c in columns))
         # Due when the watermark, a millisecond behind the latest delivery, has passed this instant.
-        state.setTimeoutTimestamp(int(key[1]) * day_ms - 2)
+        state.setTimeoutTimestamp(closes * day_ms - 2)
 
     return close_week
 
@@ -96,7 +99,8 @@ def weekly_preferences(bookings: DataFrame, weights: DataFrame, mode: str = pref
     # A watermark drops what is not later than itself; a millisecond keeps rows delivered at one instant but read apart.
     timed = (sums.mapInPandas(_sum_per_task, sums.schema).withColumn("delivered_at", F.timestamp_micros("delivered"))
              .withWatermark("delivered_at", "1 millisecond").where(_in_time(F.col("closes"))))
-    weeks = timed.groupBy("hotel_id", "closes").applyInPandasWithState(
+    hotels = F.pmod(F.xxhash64("hotel_id"), F.lit(HOTEL_GROUPS))
+    weeks = timed.withColumn("hotels", hotels).groupBy("closes", "hotels").applyInPandasWithState(
         _close_weeks(), _TOTALS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     monday = F.date_from_unix_date((F.col("closes") - 7 - closes_after_days).cast("int"))
     return weeks.select(F.col("hotel_id").alias("hotelId"), monday.alias("week_start"), *COUNTER_COLUMNS,

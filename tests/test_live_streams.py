@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from staylens.plans import batch, streams
 from staylens.plans import expected_sql as E
-from staylens.schemas import BOOKING_TABLE_SCHEMA, COUNTER_COLUMNS, MESSAGE_SCHEMA
+from staylens.schemas import BOOKING_TABLE_SCHEMA, COUNTER_COLUMNS, DAILY_BOOKING_SCHEMA, MESSAGE_SCHEMA
 from staylens.sinks import BatchFolderSink, latest_per_key, read_batches, start_file_stream
 from staylens.sources import decode_weather, tables
 from staylens.sources.weather import DAY_FIELDS
-from staylens.streaming import awaited_preferences, start_update_stream, version_changes
+from staylens.streaming import awaited_preferences, start_update_stream, version_changes, weekly_preferences
 from staylens.streaming.restating import ID_GROUPS, RESTATED_SCHEMA
+from staylens.streaming.weekly import HOTEL_GROUPS
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql, tables_dir
 
 
@@ -133,3 +134,11 @@ def test_versions_of_many_bookings_share_a_row_of_state(spark, scratch):
     kept, changes = _rows_in_state(spark, scratch, made, BOOKING_TABLE_SCHEMA, version_changes)
     assert kept <= ID_GROUPS
     assert changes.where("change = 1").select("hotel_id").distinct().count() == changes.count() == 3 * ID_GROUPS
+
+
+def test_hotels_of_a_week_share_rows_of_state(spark, scratch):
+    made = spark.range(1, 301).selectExpr("id", "id AS hotel_id", "'2017-02-01' AS srch_ci", "'2017-02-03' AS srch_co",
+                                          "timestamp'2017-01-05' AS delivered_at")
+    weights = made.selectExpr("id", "srch_ci AS wthr_date", "1L AS weight")
+    kept, _ = _rows_in_state(spark, scratch, made, DAILY_BOOKING_SCHEMA, lambda bookings: weekly_preferences(bookings, weights))
+    assert 0 < kept <= HOTEL_GROUPS
