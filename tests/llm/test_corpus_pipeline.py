@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
 import pytest
 
@@ -50,3 +52,15 @@ def test_stages_on_odd_rows_and_empty_tables(spark, scratch, rows, left):
         assert sorted(map(str, (r.doc_id for r in found))) == sorted(map(str, expected)), name
         if name == "personal_data":
             assert sorted(map(str, found)) == sorted(map(str, given.collect()))
+
+
+def test_copies_without_their_rarest_words_are_rejected(spark, scratch):
+    rng = random.Random(4)
+    common = [f"common{i}" for i in range(60)]
+    passage = rng.sample(common, 40)
+    item = [word for i, w in enumerate(passage) for word in ([f"rare{i}", w] if i % 5 == 0 else [w])]
+    spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    # Made-up documents: all have frequent words in some order, one has those of the item in theirs.
+    texts = [" ".join(rng.choices(common, k=90)) for _ in range(100)] + [" ".join([*rng.choices(common, k=20), *passage])]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text)) for i, text in enumerate(texts)], DOCUMENTS)
+    assert {r.doc_id for r in corpus_pipeline.decontamination(spark, docs, scratch).collect()} == set(range(100))
