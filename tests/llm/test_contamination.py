@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from staylens.llm import contamination
 from staylens.llm.contamination import common_words, contaminated_documents
 
 DOCUMENTS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string"
@@ -22,6 +23,24 @@ def test_common_words_equals_dynamic_programming():
         assert common_words(np.array(a, int), np.array(b, int)) == table[-1][-1]
 
 
+def test_words_are_numbered_as_by_plain_search():
+    rng = np.random.default_rng(2)
+    near = np.uint64(1 << 63) + np.arange(0, 40, 2, dtype=np.uint64)  # many terms with the same first bits
+    terms = np.unique(np.concatenate([rng.integers(0, 1 << 64, 3000, np.uint64), near, np.array([0, (1 << 64) - 2], np.uint64)]))
+    words = np.concatenate([rng.permutation(terms), terms + np.uint64(1), rng.integers(0, 1 << 64, 3000, np.uint64)])
+    place = {term: i for i, term in enumerate(terms.tolist())}
+    found = contamination.Benchmark(terms, [], []).numbers()(words)
+    assert found.tolist() == [place.get(word, len(terms)) for word in words.tolist()]
+
+
+def test_only_stretches_with_enough_common_words_are_compared_in_order(monkeypatch):
+    compared = []
+    monkeypatch.setattr(contamination, "common_words", lambda a, b: compared.append(b) or common_words(a, b))
+    passage = np.arange(40)
+    assert contamination._shared(passage, np.arange(25, 121)) == 0 and not compared
+    assert contamination._shared(passage, np.arange(5, 101)) == 35 / 40 and compared
+
+
 def test_planted_passages_are_found(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 7))) for _ in range(3000)]
