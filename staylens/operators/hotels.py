nearest_hotel_weather: search only days with weather, and fewer cubes

Symptom: nearest_hotel_weather shuffled 444 MB for 0.07 GB of tables and took 1664 CPU seconds a GB.
Evidence: Each place without a temperature was copied to 27 cubes in each of four searches, which made 75 to 85 MB of every search's shuffle; most of these places were booked for days on which no hotel has a temperature.
Fix: Days without any temperature are left out before the search, and days without an open place before each further one. Cubes are twice as wide, so 8 of them hold all places within the same reach. The copied places are never broadcast, as Spark underrates their size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1777 -> 555 s, shuffle 7.95 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.51 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 621 -> 638 MB; at 6 GB of input CPU 8336 -> 1812 s, shuffle 42.17 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 4.60 GB, longest task 127 -> 37 s, peak JVM execution memory of a task 541 -> 705 MB.

@@ -12,7 +12,7 @@ from staylens.functions import strict_date
 from staylens.operators.weather_checks import HOTEL_FIELDS, hotel_directory
 
 EARTH_KM = 6371.0
-#: Edges of the cubes in which neighbours are looked for, in radii of the earth: about 6, 100 and 800 km, then everywhere.
+#: Half the edges of the cubes in which neighbours are looked for, in radii of the earth: about 6, 100 and 800 km, then everywhere.
 CUBES = (1 / 1024, 1 / 64, 1 / 8, 2.0)
 
 
@@ -51,46 +51,54 @@ def distance_km(longitude: str, latitude: str, other_longitude: str, other_latit
     return 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(square)))
 
 
-def _cubes(edge: float, around: bool) -> Column:
-    """The cube of a place on the unit sphere, or that and the 26 around it."""
+def _cubes(reach: float, around: bool) -> Column:
+    """The cube of a place on the unit sphere, or the 8 that hold all places within ``reach``, half a cube's edge."""
     across = F.cos(F.radians("latitude"))
     point = (across * F.cos(F.radians("longitude")), across * F.sin(F.radians("longitude")), F.sin(F.radians("latitude")))
-    axes = [F.floor(x / edge) for x in point]
     if not around:
-        return F.struct(*(axis.alias(name) for axis, name in zip(axes, "xyz", strict=True)))
-    steps = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
-    return F.explode(F.array(*(F.struct(*((a + s).alias(n) for a, s, n in zip(axes, step, "xyz", strict=True))) for step in steps)))
+        return F.struct(*(F.floor(x / (2 * reach)).alias(name) for x, name in zip(point, "xyz", strict=True)))
+    lowest = [F.floor(x / (2 * reach) - 0.5) for x in point]
+    steps = [(i, j, k) for i in (0, 1) for j in (0, 1) for k in (0, 1)]
+    return F.explode(F.array(*(F.struct(*((a + s).alias(n) for a, s, n in zip(lowest, step, "xyz", strict=True))) for step in steps)))
+
+
+def _days(rows: DataFrame) -> DataFrame:
+    """The different days of ``rows``: few enough for every task, however many hotels and bookings there are."""
+    return F.broadcast(rows.select("day").distinct())
 
 
 def nearest_hotel_weather(bookings: DataFrame, weather: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """For check-in days without a temperature, that of the nearest hotel which has one.
 
     ``weather`` must keep the message position; ``stored`` writes a table and reads it back.  Hotels at one
-    place have the same neighbours, so places are compared, each day's gaps with the places in their own and
-    the neighbouring cubes of space.  A place found within one cube's edge is the nearest; gaps without one go
-    on to larger cubes.
+    place have the same neighbours, so places are compared, each day's gaps with the places in the cubes of
+    space around them.  A place found within half a cube's edge is the nearest; gaps without one go on to larger
+    cubes.  Days on which no hotel has a temperature, such as those still to come, are left out from the start.
     """
     directory = hotel_directory(weather).where("longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90")
     places = stored(directory.select("id", "longitude", "latitude"))
     finite = F.col("avg_tmpr_c").isNotNull() & (F.abs("avg_tmpr_c") < float("inf"))
     days = weather.withColumn("day", strict_date("wthr_date")).where(finite & F.col("day").isNotNull())
     known = stored(days.groupBy("id", "day").agg(F.max_by("avg_tmpr_c", _position()).alias("avg_tmpr_c")).join(places, "id"))
-    booked = bookings.select(F.col("hotel_id").alias("id"), strict_date("srch_ci").alias("day")).where("day IS NOT NULL").distinct()
+    booked = bookings.select(F.col("hotel_id").alias("id"), strict_date("srch_ci").alias("day"))
+    booked = booked.join(_days(known), "day", "left_semi").distinct()
     gaps = stored(booked.join(known, ["id", "day"], "left_anti").join(places, "id"))
 
     # A hotel with a gap is not among that day's sources, so no hotel meets itself.
     place = ["day", "longitude", "latitude"]
     sources = stored(known.groupBy(*place).agg(F.min(F.struct("id", "avg_tmpr_c")).alias("source")))
     open_places, found = stored(gaps.select(*place).distinct()), []
-    for edge in CUBES:
-        others = sources.select("day", _cubes(edge, False).alias("cube"), F.col("longitude").alias("source_longitude"),
-                                F.col("latitude").alias("source_latitude"), "source")
-        near = open_places.withColumn("cube", _cubes(edge, True)).join(others, ["day", "cube"])
+    for reach in CUBES:
+        others = sources.join(_days(open_places), "day", "left_semi").select(
+            "day", _cubes(reach, False).alias("cube"), F.col("longitude").alias("source_longitude"),
+            F.col("latitude").alias("source_latitude"), "source")
+        # Spark sizes a table without the copies made of its rows, and would broadcast the open places when they are many.
+        near = open_places.withColumn("cube", _cubes(reach, True)).hint("merge").join(others, ["day", "cube"])
         distance = distance_km("longitude", "latitude", "source_longitude", "source_latitude")
         best = near.groupBy(*place).agg(F.min(F.struct(
             distance.alias("distance_km"), F.col("source.id").alias("source_id"), F.col("source.avg_tmpr_c").alias("avg_tmpr_c"))).alias("best"))
-        sure = 2 * F.sin(F.col("best.distance_km") / (2 * EARTH_KM)) <= edge
-        found.append(stored(best.where(sure if edge < 2 else F.lit(True)).select(*place, "best.*")))
+        sure = 2 * F.sin(F.col("best.distance_km") / (2 * EARTH_KM)) <= reach
+        found.append(stored(best.where(sure if reach < 2 else F.lit(True)).select(*place, "best.*")))
         open_places = open_places.join(found[-1], place, "left_anti")
     settled = reduce(DataFrame.union, found)
     return gaps.join(settled, place).select(F.col("id").alias("hotel_id"), "day", "source_id", "distance_km", "avg_tmpr_c")

@@ -3,7 +3,11 @@ small copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.operators import hotels
 from staylens.plans import audits, batch
@@ -161,3 +165,39 @@ def test_hotels_at_one_place_are_compared_once(spark):
     found = hotels.nearest_hotel_weather(bookings, weather, stored).collect()
     assert sorted((r.hotel_id, r.source_id, r.avg_tmpr_c) for r in found) == [(i, 31, 31.0) for i in range(1, 31)]
     assert sum(sizes[-len(hotels.CUBES):]) == 1  # one place with gaps, settled once
+
+
+def test_days_without_any_temperature_are_not_searched(spark):
+    weather = spark.createDataFrame(
+        [(1, "2017-02-01", None), (1, "2017-02-02", None), (2, "2017-02-01", 5.0), (3, "2017-02-02", float("nan")), (None, "2017-02-03", 1.0)],
+        "id long, wthr_date string, avg_tmpr_c double").selectExpr(
+        "*", "'h' AS name", "'c' AS country", "'t' AS city", "'a' AS address", "'g' AS geohash", "double(id) AS longitude", "50.0D AS latitude",
+        "timestamp'2017-01-01' AS timestamp", "0 AS partition", "1L AS offset")
+    days = ["2017-02-01", "2017-02-01", "2017-02-02", "2017-02-03", "2030-01-01", "no day", None]
+    bookings = spark.createDataFrame([(hotel, day) for day in days for hotel in (1, None)], "hotel_id long, srch_ci string")
+    gaps = []
+
+    def stored(df):
+        if df.columns == ["id", "day", "longitude", "latitude"]:
+            gaps.extend(str(r.day) for r in df.collect())
+        return df.cache()
+
+    found = hotels.nearest_hotel_weather(bookings, weather, stored).collect()
+    assert [(r.hotel_id, str(r.day), r.source_id, r.avg_tmpr_c) for r in found] == [(1, "2017-02-01", 2, 5.0)]
+    assert gaps == ["2017-02-01"]
+
+
+@pytest.mark.parametrize("reach", hotels.CUBES)
+def test_eight_cubes_hold_every_place_within_reach(spark, reach):
+    rng, degrees = random.Random(3), math.degrees(min(reach, 1.0))
+    edges = [(0.0, 0.0), (180.0, 0.0), (-180.0, 0.0), (90.0, 0.0), (0.0, 90.0), (7.0, -90.0)]
+    near = edges + [(rng.uniform(-180, 180), math.degrees(math.asin(rng.uniform(-1, 1)))) for _ in range(300)]
+    pairs = [(i, lon, lat, max(-180.0, min(180.0, lon + rng.uniform(-degrees, degrees))), max(-90.0, min(90.0, lat + rng.uniform(-degrees, degrees))))
+             for i, (lon, lat) in enumerate(near * 4)]
+    places = spark.createDataFrame(pairs, "pair long, longitude double, latitude double, lon double, lat double")
+    around = places.select("pair", hotels._cubes(reach, True).alias("cube"))
+    assert {r["count"] for r in around.groupBy("pair").count().collect()} == {8}
+    chord = 2 * F.sin(hotels.distance_km("longitude", "latitude", "lon", "lat") / (2 * hotels.EARTH_KM))
+    within = places.where(chord <= reach).select("pair", F.col("lon").alias("longitude"), F.col("lat").alias("latitude"))
+    assert within.count() > 300
+    assert within.select("pair", hotels._cubes(reach, False).alias("cube")).join(around, ["pair", "cube"], "left_anti").count() == 0
