op2_personal_data: pass over ordinary text quickly

Symptom: op2_personal_data took 266 CPU seconds a GB over 0.51 GB of documents, nearly all in one stage of pattern searches.
Evidence: Timed one by one, the patterns for addresses, cards, accounts and national ids took most of the time; each looks back at the characters before every position of every text, also where there is no number at all.
Fix: Each of these kinds now names the core that all its matches hold. It is searched first, without looking back, and the full pattern runs only over texts that have it.
Effect: at 0.6 GB of input CPU 366 -> 231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2374 -> 1128 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 59 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 197 -> 162 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -65,8 +65,10 @@ class Kind:
     valid: Callable[[Column], Column]
     score: float
     context: str
-    #: A text without this cannot hold a match.
+    #: A text without this, or without a match of ``core``, cannot hold a match.  A core has no condition before its
+    #: first character, so the search passes over all other text quickly.
     needs: str = ""
+    core: str = ""
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -75,19 +77,20 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 PLAIN = (
     Kind("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda v: F.lit(True),
          0.9, "mail|contact|write", "@"),
-    Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _octets, 0.6, "ip|address|host|server"),
+    Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _octets, 0.6, "ip|address|host|server",
+         core=r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"),
     # A run of digits, each after at most one space or hyphen, counts as a whole: 12 to 19 of them.
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", _luhn,
-         0.8, "card|visa|credit|payment"),
+         0.8, "card|visa|credit|payment", core="[0-9](?:[ -]?[0-9]){11}"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _digit_count(9, 15), 0.7, "phone|call|tel|mobile|fax", "+"),
 )
 #: Kinds that need a checksum or context: a card right beside other digits, an account, a national id.
 FURTHER = (
-    Kind("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])", _luhn, 0.6, "card|visa|credit|payment"),
+    Kind("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])", _luhn, 0.6, "card|visa|credit|payment", core="[0-9]{13}"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
-         _remainder_97, 0.9, "iban|account|konto|compte|cuenta"),
+         _remainder_97, 0.9, "iban|account|konto|compte|cuenta", core="[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"),
-         0.4, "ssn|social|security|tax|id"),
+         0.4, "ssn|social|security|tax|id", core="[0-9]{3}-[0-9]{2}-[0-9]{4}"),
 )
 
 
@@ -104,7 +107,7 @@ def _matches(text: Column, kind: Kind) -> Column:
         sure = value.isNotNull() & kind.valid(value) & (score >= LEAST_SCORE)
         return F.struct(gap.alias("gap"), value.alias("value"), F.when(sure, F.least(score, F.lit(1.0))).alias("score"))
 
-    possible = text.contains(kind.needs) if kind.needs else text.rlike(kind.pattern)
+    possible = text.contains(kind.needs) if kind.needs else text.rlike(kind.core)
     return F.when(possible, F.zip_with(gaps, values, describe))
 
 

@@ -9,7 +9,9 @@ import hashlib
 import random
 import re
 
-from staylens.llm.personal_data import mask_personal_data, personal_data_report
+from pyspark.sql import functions as F
+
+from staylens.llm.personal_data import FURTHER, PLAIN, mask_personal_data, personal_data_report
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -54,6 +56,25 @@ def test_plain_spans_equal_the_patterns_matches(spark):
         assert [got[i][f"n_{k}"] for k in PATTERNS] == [sum(s.startswith(k) for s in spans) for k in PATTERNS]
 
 
+def test_every_match_holds_the_core_of_its_kind(spark):
+    numbers = ["GB82WEST12345698765432", "GB82 WEST 1234 56", "123-45-6789", "4111111111111111", "10.0.0.1", "4-1 1-1111111111"]
+    texts = [*awkward_texts(), *numbers, *(f"é{n}. {n}, no" for n in numbers)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for kind in (*PLAIN, *FURTHER):
+        assert kind.needs or kind.core and not re.search(r"^\(\?|\\G", kind.core)  # nothing to test before the first character
+        matched = rows.where(F.col("text").rlike(kind.pattern))
+        holds = F.col("text").contains(kind.needs) if kind.needs else F.col("text").rlike(kind.core)
+        assert matched.count() > 0 and matched.where(~holds).count() == 0, kind.name
+
+
+def test_a_core_without_a_match_changes_nothing(spark):
+    texts = ["1234567890123456789012", "x1.2.3.", "1.2.3.4x 12", "A123-45-67890", "xGB82 WEST 1234", None, ""]  # made up for the test
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.spans for r in personal_data_report(rows).orderBy("doc_id").collect()] == ["", "", "ip:0:7", "", "", "", ""]
+    masked = [r.text for r in mask_personal_data(rows).orderBy("doc_id").collect()]
+    assert masked == [*texts[:2], "<IP>x 12", *texts[3:]]
+
+
 def test_checksums_and_context_confirm_further_kinds(spark):
     texts = ["to GB82 WEST 1234 5698 7654 32 now", "to GB82 WEST 1234 5698 7654 33 now", "her SSN: 123-45-6789.",
              "part 123-45-6789", "4111111111111111 5500005555555559"]
