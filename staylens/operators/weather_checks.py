@@ -1,7 +1,7 @@
 """Views of the weather topic: repeats, the latest message per day or hotel, failures, lateness.
 
 "Latest" means the greatest message timestamp, ties going to the greater (partition, offset);
-it is taken with ``max_by`` inside an aggregation, so no group is ever sorted or collected.
+it is taken with ``max`` or ``max_by`` inside an aggregation, so no group is ever sorted or collected.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ def weather_duplicates(weather: DataFrame) -> DataFrame:
 def weather_latest_per_day(weather: DataFrame) -> DataFrame:
     """One row per hotel-day from its latest message: id, wthr_date, avg_tmpr_c, timestamp.
 
-    ``weather`` must keep the message position columns (partition, offset, timestamp).
+    ``weather`` must keep the message position columns (partition, offset, timestamp).  If two messages have one
+    position, the higher temperature counts.
     """
-    latest = F.max_by(F.struct("avg_tmpr_c", "timestamp"), _latest_first())
+    latest = F.max(F.struct("timestamp", "partition", "offset", "avg_tmpr_c"))
     return (_keyed_days(weather).groupBy("id", "wthr_date").agg(latest.alias("_m"))
             .select("id", "wthr_date", "_m.avg_tmpr_c", "_m.timestamp"))
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators import hotels
+from staylens.operators.weather_checks import weather_latest_per_day
 from staylens.plans import audits, batch
 from staylens.plans import expected_sql as E
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql, tables_dir
@@ -167,6 +168,15 @@ def test_hotels_at_one_place_are_compared_once(spark):
     assert sum(sizes[-len(hotels.CUBES):]) == 1  # one place with gaps, settled once
 
 
+def test_messages_at_one_position_give_one_temperature_in_any_order(spark):
+    rows = [(1, "2017-02-01", t, 5, 0, 7) for t in (None, 3.0, 8.0, 4.0)] + [(1, "2017-02-01", 9.0, 4, 1, 8), (2, None, 1.0, 5, 0, 9), (2, "x", None, 6, 0, 9)]
+    for given in (rows, rows[::-1]):
+        weather = spark.createDataFrame(given, "id long, wthr_date string, avg_tmpr_c double, timestamp long, partition int, offset long").coalesce(1)
+        found = weather_latest_per_day(weather)
+        assert found.columns == ["id", "wthr_date", "avg_tmpr_c", "timestamp"]
+        assert sorted(map(tuple, found.collect())) == [(1, "2017-02-01", 8.0, 5), (2, "x", None, 6)]
+
+
 def test_days_without_any_temperature_are_not_searched(spark):
     weather = spark.createDataFrame(
         [(1, "2017-02-01", None), (1, "2017-02-02", None), (2, "2017-02-01", 5.0), (3, "2017-02-02", float("nan")), (None, "2017-02-03", 1.0)],
